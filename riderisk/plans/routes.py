@@ -46,8 +46,15 @@ def route_coordinates(trips: DataFrame, routes: DataFrame) -> DataFrame:
     chosen = trips.join(F.broadcast(pairs), (trips["start_station_name"] == pairs["source"])
                         & (trips["end_station_name"] == pairs["target"]), "left_semi")
     return (chosen.groupBy(F.col("start_station_name").alias("source"), F.col("end_station_name").alias("target"))
-            .agg(F.avg("start_lat").alias("s_lat"), F.avg("start_lng").alias("s_lng"),
-                 F.avg("end_lat").alias("e_lat"), F.avg("end_lng").alias("e_lng")))
+            .agg(exact_mean("start_lat").alias("s_lat"), exact_mean("start_lng").alias("s_lng"),
+                 exact_mean("end_lat").alias("e_lat"), exact_mean("end_lng").alias("e_lng")))
+
+
+def exact_mean(column: str):
+    """Mean with an exact decimal sum, so equal sets of values give equal means
+    whatever their order (a round trip's start and end means then agree and
+    its length is exactly zero)."""
+    return F.avg(F.col(column).try_cast("decimal(38,18)")).cast("double")
 
 
 def route_bounds(df: DataFrame) -> DataFrame:
