@@ -46,9 +46,10 @@ def source_catalog(listing: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
-def member_id(source_file=F.col("source_file"), csv_path=F.col("csv_path")):
+def member_id():
     """Short stable identifier of a member, used as its storage partition."""
-    return F.substr(F.sha2(F.concat_ws("\u001f", source_file, csv_path), 256), F.lit(1), F.lit(24))
+    digest = F.sha2(F.concat_ws("\u001f", F.col("source_file"), F.col("csv_path")), 256)
+    return F.substr(digest, F.lit(1), F.lit(24))
 
 
 # ---------------------------------------------------------------- members

@@ -52,7 +52,7 @@ def station_feature_scaling(index: DataFrame) -> DataFrame:
 
 
 def station_clusters(features: DataFrame, k: int = CLUSTERS, restarts: int = RESTARTS,
-                     seed: int = SEED, max_iter: int = 100) -> DataFrame:
+                     seed: int = SEED, max_iter: int = 40) -> DataFrame:
     """K-means risk archetypes: best of ``restarts`` seeded fits by within-cluster cost.
 
     After the best fit, assignments and centres are refined with Lloyd steps
@@ -64,7 +64,7 @@ def station_clusters(features: DataFrame, k: int = CLUSTERS, restarts: int = RES
     vectors = vectors.cache()
     best = None
     for attempt in range(restarts):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=1e-9,
                        featuresCol="features", predictionCol="cluster").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:

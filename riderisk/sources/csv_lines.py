@@ -36,8 +36,10 @@ from riderisk.sources.tables import spread
 # match linear on long junk lines.
 RECORD_PATTERN = r'^(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+$'
 
-# A comma followed by an even number of quotes lies outside any quoted field.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with its leading comma.  Matching ``"," + line`` field by field is
+# linear in the line length, and every match consumes its comma, so empty
+# fields are never skipped.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 # Most members hold many lines; a header table this size (one row per CSV
 # file) is a few tens of megabytes at most, so it is safe to broadcast.
@@ -50,8 +52,12 @@ FIELDS = "fields"
 
 
 def is_well_formed(line: Column) -> Column:
-    """True when the line is one complete RFC 4180 record."""
-    return line.rlike(RECORD_PATTERN)
+    """True when the line is one complete RFC 4180 record.
+
+    A line without any quote is always well formed, so only quoted lines pay
+    for the regular expression.
+    """
+    return ~line.contains('"') | line.rlike(RECORD_PATTERN)
 
 
 def split_record(line: Column) -> Column:
@@ -60,9 +66,9 @@ def split_record(line: Column) -> Column:
     Empty fields stay empty strings here; callers turn them into NULL where a
     value is read.
     """
-    raw = (F.when(line.contains('"'), F.split(line, SPLIT_OUTSIDE_QUOTES, -1))
-           .otherwise(F.split(line, ",", -1)))
-    return F.transform(raw, _unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1)),
+                         _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def _unquote(field: Column) -> Column:
