@@ -42,8 +42,10 @@ def t_two_sided_p(t: Column, dof: Column) -> Column:
     """
     theta0 = F.atan(F.abs(t) / F.sqrt(dof))
     power = dof - F.lit(1.0)
-    half_pi = F.lit(math.pi / 2)
-    ratio = _simpson(theta0, half_pi, power) / _simpson(F.lit(0.0), half_pi, power)
+    # cos(theta)^(dof-1) is below exp(-70) past 12 / sqrt(dof); integrating
+    # only up to there keeps the steps fine enough for large dof.
+    top = F.least(F.lit(math.pi / 2), F.lit(12.0) / F.sqrt(dof))
+    ratio = _simpson(theta0, F.greatest(top, theta0), power) / _simpson(F.lit(0.0), top, power)
     return (F.when(t.isNull() | dof.isNull() | (dof <= 0), F.lit(None).cast("double"))
             .when(F.isnan(t), F.lit(None).cast("double"))
             .otherwise(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))))
