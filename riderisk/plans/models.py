@@ -52,7 +52,7 @@ def station_feature_scaling(index: DataFrame) -> DataFrame:
 
 
 def station_clusters(features: DataFrame, k: int = CLUSTERS, restarts: int = RESTARTS,
-                     seed: int = SEED, max_iter: int = 40) -> DataFrame:
+                     seed: int = SEED, max_iter: int = 20) -> DataFrame:
     """K-means risk archetypes: best of ``restarts`` seeded fits by within-cluster cost.
 
     After the best fit, assignments and centres are refined with Lloyd steps

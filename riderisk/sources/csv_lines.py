@@ -146,4 +146,4 @@ def parse_members(lines: DataFrame, keys: Sequence[str],
                   broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT) -> DataFrame:
     """Classify every line of every member against that member's header."""
     headers = member_headers(lines, keys, positions)
-    return classify_lines(attach_headers(spread(lines), headers, keys, broadcast_limit))
+    return classify_lines(attach_headers(spread(lines, tuple(keys)), headers, keys, broadcast_limit))

@@ -64,15 +64,16 @@ def zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("zip").cast("string"), F.col("neighborhood").cast("string"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks.
 
     A large input arrives in many files and row groups, so its scan already
     has enough tasks and is returned untouched.  A small table stored as one
-    row group would be parsed by a single task; it is redistributed
-    round-robin so every core takes a share of the CPU-heavy parsing.
+    row group would be parsed by a single task; it is redistributed so every
+    core takes a share of the CPU-heavy parsing, keeping each member (``keys``)
+    in one task so that later partitioned writes stay at one file per member.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
