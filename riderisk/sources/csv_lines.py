@@ -122,8 +122,18 @@ def attach_headers(lines: DataFrame, headers: DataFrame, keys: Sequence[str],
     return lines.join(side, list(keys), "inner")
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` and ``well_formed``, computed once per line.
+
+    They need no header, so they are computed before the header join; later
+    filters then refer to the columns instead of repeating the split.
+    """
+    line = F.col("line")
+    return lines.select("*", split_record(line).alias("fields"), is_well_formed(line).alias("well_formed"))
+
+
 def classify_lines(with_headers: DataFrame) -> DataFrame:
-    """Add ``fields`` and ``kind`` to lines that carry their member header.
+    """Add ``kind`` to split lines that carry their member header.
 
     ``kind`` is NULL for the header line itself, ``data`` for a data row and
     otherwise the reason the line is rejected: ``header`` (a repeated header),
@@ -131,14 +141,13 @@ def classify_lines(with_headers: DataFrame) -> DataFrame:
     followed by other characters).
     """
     line = F.col("line")
-    fields = split_record(line)
     kind = (F.when(F.col("line_no") == 1, F.lit(None).cast("string"))
             .when(line == F.col("header"), F.lit(HEADER))
             .when(line == "", F.lit(EMPTY))
-            .when(~is_well_formed(line), F.lit(FIELDS))
-            .when(F.size(fields) != F.col("n_header"), F.lit(FIELDS))
+            .when(~F.col("well_formed"), F.lit(FIELDS))
+            .when(F.size("fields") != F.col("n_header"), F.lit(FIELDS))
             .otherwise(F.lit(DATA)))
-    return with_headers.select("*", fields.alias("fields"), kind.alias("kind"))
+    return with_headers.select("*", kind.alias("kind")).drop("well_formed")
 
 
 def parse_members(lines: DataFrame, keys: Sequence[str],
@@ -146,4 +155,5 @@ def parse_members(lines: DataFrame, keys: Sequence[str],
                   broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT) -> DataFrame:
     """Classify every line of every member against that member's header."""
     headers = member_headers(lines, keys, positions)
-    return classify_lines(attach_headers(spread(lines, tuple(keys)), headers, keys, broadcast_limit))
+    split = split_lines(spread(lines, tuple(keys)))
+    return classify_lines(attach_headers(split, headers, keys, broadcast_limit))
