@@ -217,7 +217,7 @@ def run_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_liability_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist, also written as an ordered CSV report."""
-    watch = liability_watchlist(_tiers(_index(spark, data_dir)))
+    watch = liability_watchlist(_tiers(_index(spark, data_dir))).cache()
     folder = new_run_dir(spark, "liability_watchlist")
     route_plans.write_report_csv(watch, f"{folder}/watchlist_csv", [F.col("est_liability").desc(), "name"])
     return watch

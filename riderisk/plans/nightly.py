@@ -47,7 +47,7 @@ def risk_analysis(trips: DataFrame, collisions: DataFrame, folder: str) -> DataF
     else:
         LOG.info("classifier skipped: fewer than two risk classes")
 
-    watch = models.liability_watchlist(tiers)
+    watch = models.liability_watchlist(tiers).cache()
     routes.write_report_csv(watch, f"{folder}/watchlist_csv", [F.col("est_liability").desc(), "name"])
 
     stored_routes = routes.store_route_graph(routes.route_risk(trips, collisions), folder)

@@ -138,8 +138,13 @@ def route_station_nodes(map_layer: DataFrame) -> DataFrame:
 
 
 def write_report_csv(df: DataFrame, path: str, order_by) -> str:
-    """Write a small ordered report as one CSV file with a header."""
-    df.coalesce(1).sortWithinPartitions(*order_by).write.mode("overwrite").option("header", True).csv(path)
+    """Write a small ordered report as one CSV file with a header.
+
+    Values are written as they are: no trimming of leading or trailing spaces.
+    """
+    (df.coalesce(1).sortWithinPartitions(*order_by).write.mode("overwrite")
+     .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
@@ -175,10 +180,10 @@ def run_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_risky_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 riskiest routes, also written as the report CSV."""
-    report = top_risky_routes(_route_risk(spark, data_dir))
+    report = top_risky_routes(_route_risk(spark, data_dir)).cache()
     folder = new_run_dir(spark, "top_risky_routes")
     write_report_csv(report, f"{folder}/top_risky_routes_csv", ["rank"])
-    return spark.read.schema(report.schema).option("header", True).csv(f"{folder}/top_risky_routes_csv").orderBy("rank")
+    return report
 
 
 def run_route_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
