@@ -91,3 +91,21 @@ def test_histogram_edges_and_empty_bins(spark):
     got = distributions.equal_width_histogram(df, "m", 60).collect()
     assert len(got) == 60 and sum(r["n"] for r in got) == 4
     assert got[0]["n"] == 2 and got[-1]["n"] == 2 and got[-1]["hi"] == 59.0
+
+
+def test_exact_quantiles_small_windows(spark):
+    import numpy as np
+    from riderisk.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    # Made-up values: a heavy repeated value, a spread tail and a second group.
+    a = np.concatenate([np.full(3000, 2.5), rng.exponential(3.0, 5000)])
+    b = rng.normal(0, 1, 777)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"a": [0.0, 0.25, 0.5, 0.9, 0.999, 1.0], "b": [0.1, 0.5, 0.75]}
+    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "g", "v", probs, buckets=8, max_rows=50).collect()}
+    for g, ps in probs.items():
+        vals = a if g == "a" else b
+        for p in ps:
+            assert math.isclose(got[(g, p)], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
