@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?$"
 # M/d/yyyy H:mm:ss or M/d/yyyy H:mm, one or two digits for month, day and hour.
 US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
+US_SECONDS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
 # Collision dates: M/d/yyyy or yyyy-MM-dd; collision times: H:mm.
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
@@ -30,9 +31,11 @@ def _wall_clock(text: Column, pattern: str) -> Column:
 
 def parse_trip_timestamp(text: Column) -> Column:
     """Read a trip start or end time in any of the three styles, else NULL."""
+    # The pattern is chosen by the text's shape, so a valid time never pays
+    # for a failed parse attempt.
     return (F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
-            .when(text.rlike(US_TIMESTAMP),
-                  F.coalesce(_wall_clock(text, "M/d/yyyy H:m:s"), _wall_clock(text, "M/d/yyyy H:m"))))
+            .when(text.rlike(US_SECONDS), _wall_clock(text, "M/d/yyyy H:m:s"))
+            .when(text.rlike(US_TIMESTAMP), _wall_clock(text, "M/d/yyyy H:m")))
 
 
 def parse_crash_date(text: Column) -> Column:

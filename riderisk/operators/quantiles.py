@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +106,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Mapping[str, S
     ``probs`` maps each group to its probabilities; returns ``group, p, q``.
     """
     spark = df.sparkSession
-    values = df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & F.col("g").isNotNull() & ~F.isnan("v"))
+    # Every selection pass reads these two columns again; keep them.
+    values = (df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"))
+              .where(F.col("v").isNotNull() & F.col("g").isNotNull() & ~F.isnan("v"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     counts = {r["g"]: r["n"] for r in values.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     needed: dict[str, set[int]] = {}
     plan = []

@@ -121,7 +121,8 @@ def classified_trip_lines(trip_lines: DataFrame, broadcast_limit: int = csv_line
     Columns: member keys, ``line_no``, ``line``, routing, header columns,
     ``pos_*`` alias positions, ``fields`` and ``kind`` (see ``csv_lines``).
     """
-    parsed = csv_lines.parse_members(eligible_lines(trip_lines), MEMBER_KEYS, TRIP_ALIASES, broadcast_limit)
+    parsed = csv_lines.parse_members(eligible_lines(trip_lines), MEMBER_KEYS, TRIP_ALIASES, broadcast_limit,
+                                     keep_members_whole=True)
     return with_routing(parsed)
 
 

@@ -152,8 +152,14 @@ def classify_lines(with_headers: DataFrame) -> DataFrame:
 
 def parse_members(lines: DataFrame, keys: Sequence[str],
                   positions: Mapping[str, Sequence[str]] | None = None,
-                  broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT) -> DataFrame:
-    """Classify every line of every member against that member's header."""
+                  broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT,
+                  keep_members_whole: bool = False) -> DataFrame:
+    """Classify every line of every member against that member's header.
+
+    ``keep_members_whole`` spreads a small input by member rather than round
+    robin; use it when there are many members and the result is written
+    partitioned by member.
+    """
     headers = member_headers(lines, keys, positions)
-    split = split_lines(spread(lines, tuple(keys)))
+    split = split_lines(spread(lines, tuple(keys) if keep_members_whole else ()))
     return classify_lines(attach_headers(split, headers, keys, broadcast_limit))
