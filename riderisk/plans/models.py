@@ -10,6 +10,7 @@ around it (means, deviations, medians, metrics) are DataFrame aggregates.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -58,17 +59,26 @@ def station_clusters(features: DataFrame, k: int = CLUSTERS, restarts: int = RES
     After the best fit, assignments and centres are refined with Lloyd steps
     until every station sits with its nearest cluster mean.
     """
-    if features.isEmpty():
+    n = features.count()
+    if n == 0:
         return features.sparkSession.createDataFrame([], "name string, cluster int")
-    vectors = VectorAssembler(inputCols=["z_trips", "z_risk"], outputCol="features").transform(features)
-    vectors = vectors.cache()
-    best = None
-    for attempt in range(restarts):
+    # A station table is small: one partition per 100,000 stations keeps each
+    # k-means pass to a handful of tasks.
+    vectors = (VectorAssembler(inputCols=["z_trips", "z_risk"], outputCol="features").transform(features)
+               .coalesce(max(1, math.ceil(n / 100_000))).cache())
+    vectors.count()
+
+    def fit(attempt: int):
         model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=1e-9,
                        featuresCol="features", predictionCol="cluster").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
+        return model.summary.trainingCost, attempt, model
+
+    # The restarts are independent Spark jobs; submitting them from a few
+    # threads lets them share the cluster instead of running one by one.
+    with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    best = (best[0], best[2])
     assigned = best[1].transform(vectors).select("name", "z_trips", "z_risk", F.col("cluster").cast("int"))
     return lloyd_refine(assigned).select("name", "cluster")
 
