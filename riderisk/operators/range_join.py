@@ -9,7 +9,7 @@ twice.
 Boxes covering more than ``max_cells`` cells (a route with one end far away)
 would explode into too many rows; those boxes are joined again on a grid 16
 times coarser, recursively, and the results are unioned.  The boxes side is
-counted before it is broadcast; past ``broadcast_limit`` rows the grid join
+counted before it is broadcast; past ``broadcast_limit`` box cells the grid join
 shuffles both sides on the cell and adaptive execution splits hot cells.
 """
 
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 # Coordinates beyond this magnitude cannot be on Earth; they get no cell.
 _MAX_ABS_COORD = 1e6
-DEFAULT_BROADCAST_LIMIT = 2_000_000
+# Box cells broadcast at most (a few tens of megabytes).
+DEFAULT_BROADCAST_LIMIT = 500_000
 
 
 def _finite(c: Column) -> Column:
@@ -56,9 +57,9 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
 
     small_boxes = sized.where(F.col("_ncells") <= max_cells)
     large_boxes = sized.where(F.col("_ncells") > max_cells).drop("_ncells")
-    counts = sized.agg(F.count(F.lit(1)).alias("n"),
+    counts = sized.agg(F.sum(F.when(F.col("_ncells") <= max_cells, F.col("_ncells"))).alias("cells"),
                        F.count_if(F.col("_ncells") > max_cells).alias("large")).first()
-    n_boxes, n_large = counts["n"], counts["large"]
+    n_cells, n_large = counts["cells"] or 0, counts["large"]
 
     cells = (small_boxes.drop("_ncells")
              .withColumn("_cy", F.explode(F.sequence(_cell(min_lat, cell_deg), _cell(max_lat, cell_deg))))
@@ -68,7 +69,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
                .withColumn("_cx", _cell(p_lng, cell_deg)))
 
     inside = (p_lat >= min_lat) & (p_lat <= max_lat) & (p_lng >= min_lng) & (p_lng <= max_lng)
-    box_side = F.broadcast(cells) if n_boxes <= broadcast_limit else cells
+    box_side = F.broadcast(cells) if n_cells <= broadcast_limit else cells
     grid_pairs = located.join(box_side, ["_cy", "_cx"], "inner").where(inside).drop("_cy", "_cx")
 
     if n_large == 0:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.functions.categories import borough_code
+from riderisk.operators.quantiles import order_statistics
 from riderisk.operators.sampling import key_uniform
 from riderisk.plans import routes as route_plans
 from riderisk.plans import stations
@@ -137,13 +139,28 @@ def high_risk_features(index: DataFrame) -> DataFrame:
 
 
 def train_test_split(features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Exactly ceil(test_share * n) stations as ``test``, chosen by name and seed."""
-    n = features.count()
+    """Exactly ceil(test_share * n) stations as ``test``, chosen by name and seed.
+
+    Each station draws a uniform number from its name and the seed; the test
+    set is the stations with the smallest draws.  The cut-off draw is found by
+    distributed rank selection, so no task ranks the whole table.
+    """
+    draw = key_uniform(["name"], seed)
+    drawn = features.select("name", draw.alias("_u")).persist(StorageLevel.MEMORY_AND_DISK)
+    n = drawn.count()
     n_test = math.ceil(test_share * n)
-    # Ranks one row per station (the classifier's whole training set).
-    order = Window.orderBy(key_uniform(["name"], seed), "name")
-    ranked = features.select("name", F.row_number().over(order).alias("_r"))
-    return ranked.select("name", F.when(F.col("_r") <= n_test, "test").otherwise("train").alias("split"))
+    if n_test == 0:
+        return drawn.select("name", F.lit("train").alias("split"))
+    values = drawn.select(F.lit("all").alias("g"), F.col("_u").alias("v"))
+    cut = order_statistics(values, {"all": [n_test - 1]})[("all", n_test - 1)]
+    below = drawn.where(F.col("_u") < cut).count()
+    # Stations drawing exactly the cut-off value (almost never more than one)
+    # are taken in name order.
+    ties = (drawn.where(F.col("_u") == cut).orderBy("name").limit(n_test - below)
+            .select("name", F.lit(True).alias("_tie")))
+    marked = drawn.join(F.broadcast(ties), "name", "left")
+    test = (F.col("_u") < cut) | F.coalesce(F.col("_tie"), F.lit(False))
+    return marked.select("name", F.when(test, "test").otherwise("train").alias("split"))
 
 
 def risk_classifier(features: DataFrame, split: DataFrame, trees: int = TREES, seed: int = SEED) -> DataFrame:
