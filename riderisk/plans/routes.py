@@ -70,6 +70,10 @@ def route_bounds(df: DataFrame) -> DataFrame:
 def route_risk(trips: DataFrame, collisions: DataFrame, top_n: int = TOP_ROUTES,
                min_volume: int | None = None, cell_deg: float = 0.01) -> DataFrame:
     """Busy routes with the collisions inside their boxes and a risk ratio."""
+    # Volumes and coordinate means both read the trips; keep the six columns
+    # they need instead of deriving the trips twice.
+    trips = (trips.select("start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat", "end_lng")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     routes = top_routes(trips, top_n, min_volume)
     coords = route_coordinates(trips, routes)
     boxed = (route_bounds(routes.join(coords, ["source", "target"], "inner"))
