@@ -12,7 +12,6 @@ import pytest
 import brute
 from riderisk.plans import collisions as C
 from riderisk.plans import exposure as X
-from riderisk.plans import inputs
 from riderisk.plans import trips as T
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -226,4 +225,3 @@ def test_density_curve_matches_direct_sum(spark, frames):
         want = np.exp(-((r["x"] - v) / h) ** 2 / 2).sum() / (len(v) * h * math.sqrt(2 * math.pi))
         assert math.isclose(r["density"], want, rel_tol=1e-9)
     assert math.isclose(dur[0]["x"], v.min() - 3 * h, rel_tol=1e-12)
-    assert inputs is not None

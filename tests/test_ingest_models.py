@@ -7,7 +7,6 @@ import tempfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from riderisk.plans import ingest, models, stations
@@ -139,4 +138,3 @@ def test_classifier_learns_a_threshold(spark):
     assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
     assert report["accuracy"]["support"] == 20
     assert report["accuracy"]["f1"] == pytest.approx((preds.is_high_risk == preds.prediction).mean())
-    assert F is not None

@@ -35,12 +35,11 @@ def test_welch_small_slots(spark):
     data = [("Monday", h, 1, s, 10) for h, s in ((1, 1.0), (2, 2.0), (20, 3.0), (8, 0.5), (9, 0.7), (10, 0.9))]
     slots = spark.createDataFrame(data, "dow_name string, hr int, crash_count bigint, severity_rate double, trip_count bigint")
     r = exposure.night_day_welch(slots).first()
-    a, b = [1.0, 2.0, 3.0], [0.5, 0.7, 0.9]
-    va, vb = 1.0, 0.04
+    va, vb = 1.0, 0.04  # sample variances of (1, 2, 3) and (0.5, 0.7, 0.9)
     t = (2.0 - 0.7) / math.sqrt(va / 3 + vb / 3)
     dof = (va / 3 + vb / 3) ** 2 / ((va / 3) ** 2 / 2 + (vb / 3) ** 2 / 2)
     assert math.isclose(r["t_stat"], t, rel_tol=1e-9) and math.isclose(r["dof"], dof, rel_tol=1e-9)
-    assert 0 < r["p_value"] < 1 and a and b
+    assert 0 < r["p_value"] < 1
 
 
 def test_sample_fraction_is_layout_independent(spark):
