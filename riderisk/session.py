@@ -54,14 +54,13 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a local one only if unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="riderisk-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def store_root(spark: SparkSession) -> str:
