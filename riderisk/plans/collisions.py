@@ -60,7 +60,7 @@ def daily_injury_rate(collisions: DataFrame, min_crashes: int = 5) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("cyclist_injured").alias("injured"))
             .where(F.col("n") > min_crashes)
             .select("crash_date", day_type(F.col("crash_date")).alias("day_type"),
-                    F.try_divide(F.coalesce(F.col("injured"), F.lit(0)).cast("double"),
+                    F.try_divide(F.col("injured").cast("double"),
                                  F.col("n").cast("double")).alias("daily_injury_rate")))
 
 
