@@ -175,8 +175,12 @@ def risk_classifier(features: DataFrame, split: DataFrame, trees: int = TREES, s
         .withColumn("label", F.col("is_high_risk").cast("double")))
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
-    if train.isEmpty():
+    n_train = train.count()
+    if n_train == 0:
         return empty
+    # The station table is small: one partition per 100,000 stations keeps
+    # each tree-growing pass to a handful of tasks.
+    train = train.coalesce(max(1, math.ceil(n_train / 100_000))).cache()
     model = RandomForestClassifier(numTrees=trees, maxDepth=MAX_TREE_DEPTH, seed=seed,
                                    featuresCol="features", labelCol="label").fit(train)
     return (model.transform(test)
