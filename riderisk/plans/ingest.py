@@ -18,6 +18,7 @@ and overwrites its partition, so no row is ever stored twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,10 @@ def load_members(lines: DataFrame, store: str) -> DataFrame:
     Returns one row per member: ``source_file, csv_path, table_name,
     row_count``.  Member partitions are overwritten, never appended.
     """
-    classified = harmonize.classified_trip_lines(lines).withColumn("member", member_id()).cache()
+    # Three outputs read the classified lines; keep them once, without the
+    # per-member header text and fields that the outputs do not need.
+    classified = (harmonize.classified_trip_lines(lines).drop("header", "header_fields", "n_header")
+                  .withColumn("member", member_id()).persist(StorageLevel.MEMORY_AND_DISK))
     rows = harmonize.harmonize_trips(classified).withColumn("member", member_id())
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("system", "yyyymm", "member").parquet(f"{store}/trips"))
