@@ -15,8 +15,8 @@ quantiles are found by rank selection instead:
    rows, then rank those rows with a window function partitioned by target.
 
 Each pass reads only rows inside the open windows, and windows shrink by a
-factor of ``buckets`` per pass.  The small per-bucket histograms come back
-to the driver; the data never does.
+factor of ``buckets`` per pass.  The small per-bucket histograms come back to
+the Spark driver; the data never does.
 """
 
 from __future__ import annotations
