@@ -29,7 +29,7 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = PIECE_BYTES) ->
 
 
 def add_columns(frame: DataFrame, text: str, fields: list[T.StructField],
-                prepare: Callable[[], Callable[[list[str]], list[pa.Array]]]) -> DataFrame:
+                prepare: Callable[[], Callable[[list[str]], list[pa.Array]]], most_bytes: int = PIECE_BYTES) -> DataFrame:
     """Append columns computed from a text column; a NULL text counts as empty.
 
     ``prepare`` runs once per task and returns the function that turns a list of
@@ -44,7 +44,7 @@ def add_columns(frame: DataFrame, text: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
-            for piece in pieces(batch, "__text"):
+            for piece in pieces(batch, "__text", most_bytes):
                 texts = [t or "" for t in piece.column("__text").to_pylist()]
                 columns = [piece.column(n) for n in names] + work(texts)
                 yield pa.RecordBatch.from_arrays(columns, names + [f.name for f in fields])

@@ -161,7 +161,8 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
         yield Record(gap, size - gap, "gap")
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, and the path in it."""
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else path.replace(":", "://", 1))
 
 
@@ -185,7 +186,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     planned = rows.join(copies, ["key", "digest"], "left").select("key", "url", "payload", "newest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = open_folder(folder)
         context, number, out, written, records = TaskContext.get(), 0, None, 0, 0
         hidden, name = "", ""
 
@@ -215,7 +216,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         if out is not None:
             yield close()
 
-    _open(folder)[0].create_dir(_open(folder)[1], recursive=True)
+    open_folder(folder)[0].create_dir(open_folder(folder)[1], recursive=True)
     planned.mapInArrow(write, "archive string, records long, bytes long").write.parquet(f"{folder}/list")
     return spark.read.parquet(f"{folder}/list")
 
@@ -229,7 +230,7 @@ def read_archives(archives: DataFrame, archive: str = "archive") -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                system, place = _open(path)
+                system, place = open_folder(path)
                 rows: list[tuple] = []
                 held = 0
                 with system.open_input_file(place) as source:
