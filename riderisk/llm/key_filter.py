@@ -19,9 +19,9 @@ def broadcast_filter(keys: DataFrame, key: Column) -> Broadcast:
     place = key.bitwiseAND(F.lit(BITS - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
     words = (keys.select(F.shiftright(place, 6).alias("word"), bit.alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(BITS // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
