@@ -91,7 +91,7 @@ def signatures(region: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``id``, ``content`` (equal for equal words), and the hashes of the bands as bytes."""
+    """``id``, ``content`` (equal for equal words), and the hashes of the bands."""
     odd = np.cumprod(np.full(ROWS, np.uint64(0x9E3779B97F4A7C15)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,14 +102,14 @@ def _signed(docs: DataFrame) -> DataFrame:
                 bands = mixed((found.reshape(-1, BANDS, ROWS) * odd).sum(axis=2, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array([xxhash.xxh3_128_digest(b" ".join(w)) for w in words], pa.binary()),
-                     pa.array([row.tobytes() if w else None for row, w in zip(bands, words)], pa.binary())],
+                     pa.array([row if w else None for row, w in zip(bands.view(np.int64), words)], pa.list_(pa.int64()))],
                     ["id", "content", "bands"])
 
-    return docs.mapInArrow(run, "id bigint, content binary, bands binary")
+    return docs.mapInArrow(run, "id bigint, content binary, bands array<bigint>")
 
 
 def _regions_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and the sorted regions, as bytes, of at least the wanted documents."""
+    """``id`` and the sorted regions, as packed 32-bit hashes, of at least the wanted documents."""
     known = broadcast_filter(wanted, F.col("id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def _regions_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 region, counts = regions([folded_words(text or "") for text in piece.column("text").to_pylist()])
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array([np.sort(region[a:b]).tobytes() for a, b in zip(ends - counts, ends)], pa.binary())],
+                    [piece.column("id"), pa.array([np.sort((region[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(ends - counts, ends)], pa.binary())],
                     ["id", "regions"])
 
     return docs.mapInArrow(run, "id bigint, regions binary")
@@ -132,7 +132,7 @@ def _similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
             one, two = batch.column("one"), batch.column("two")
             keep = np.zeros(batch.num_rows, bool)
             for row in range(batch.num_rows):
-                a, b = (np.frombuffer(side[row].as_buffer(), np.uint64) for side in (one, two))
+                a, b = (np.frombuffer(side[row].as_buffer(), np.uint32) for side in (one, two))
                 if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)):
                     both = np.sort(np.concatenate([a, b]), kind="stable")
                     common = int((both[1:] == both[:-1]).sum())
@@ -166,6 +166,14 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of bands that still hold more than one class, with their classes."""
+    known = (members.select("id", "band").join(classes, "id", "left")
+             .select("id", "band", F.coalesce("component", "id").alias("component")))
+    split = known.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return known.join(split.select("band"), "band", "left_semi").checkpoint()
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and ``class_id``, the smallest key of its class.
 
@@ -182,35 +190,29 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     signed = spark.read.parquet(stored)
     # One document stands for all with the same words.
     content = signed.groupBy("content").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    members = (content.where("bands IS NOT NULL").select("first", "bands", band.alias("band"))
-               .select(F.col("first").alias("id"), "band", F.substring(F.col("bands"), F.col("band") * 8 + 1, F.lit(8)).alias("value")))
-    met = members.groupBy("band", "value").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    bucket = ["band", "value"]
-    members = members.join(met.select(*bucket), bucket, "left_semi").distinct().checkpoint()
+    members = content.where("bands IS NOT NULL").select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+    met = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    members = members.join(met.select("band"), "band", "left_semi").distinct().checkpoint()
     features = new_run_dir(spark, "near-duplicate-regions")
     _regions_of(texts, members.select("id").distinct()).write.parquet(features)
     known = spark.read.parquet(features)
     copies = signed.join(content.select("content", "first"), "content").select("id", F.col("first").alias("hub")).distinct()
-    links, classes, hubs = None, None, 1
+    # First compare each document with one other, which links most of a large group.
+    near = members.join(members.groupBy("band").agg(F.min("id").alias("hub")), "band").groupBy("id").agg(F.min("hub").alias("hub"))
+    links = _similar(near.where("id != hub"), known).checkpoint()
+    classes, hubs = components(links), 4
     while True:
-        order = Window.partitionBy(*bucket).orderBy("id")
-        chosen = members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= hubs).drop("n")
-        right = chosen.withColumnRenamed("id", "hub").withColumnRenamed("component", "hub_component")
-        pairs = members.join(right, bucket).where("id > hub")
-        if classes is not None:
-            pairs = pairs.where("component != hub_component")
-        new = _similar(pairs.select("id", "hub").distinct(), known)
-        links = (new if links is None else links.union(new)).checkpoint()
-        classes = components(links)
-        # Go on with bands that hold more than one class, without the documents compared with all others.
-        rest = members.select("id", *bucket).join(chosen.select("id", *bucket), ["id", *bucket], "left_anti")
-        rest = rest.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = rest.groupBy(*bucket).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        members = rest.join(split.select(*bucket), bucket, "left_semi").checkpoint()
+        members = _unsettled(members, classes)
         if members.isEmpty():
             break
-        hubs *= 2
+        order = Window.partitionBy("band").orderBy("id")
+        chosen = members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= hubs)
+        right = chosen.select("band", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
+        pairs = members.join(right, "band").where("id > hub AND component != hub_component").select("id", "hub").distinct()
+        links = links.union(_similar(pairs, known)).checkpoint()
+        classes = components(links)
+        members = members.join(chosen.select("id", "band"), ["id", "band"], "left_anti")  # these have met all others
+        hubs *= 4
     repeated = copies.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")  # one key with several texts
     if not repeated.isEmpty():
         classes = components(links.union(copies.select("id", "hub")))
