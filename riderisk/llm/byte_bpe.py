@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from riderisk.llm.batches import add_columns, pieces
 from riderisk.session import table_path
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 LONG_WORD = 64  # bytes; longer words are merged one by one and not cached
 
 # Classes of characters.  SINGLE: s, t, m, d, which end a contraction alone;

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riderisk.llm.batches import add_columns
-from riderisk.llm.byte_bpe import WordCache, split_words
+from riderisk.llm.byte_bpe import PairMerger, WordCache, split_words
 from riderisk.session import new_run_dir, table_path
 
 SCALE = 20  # frequencies add up to 2**SCALE
@@ -129,21 +129,23 @@ def decode_block(block: bytes, model: Model, start: int = 0) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _word_ids(tokenizer_file: str) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    """Ids of words by the vocabulary of a byte-level BPE in the tokenizer library's format.
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    return WordCache(encode)
+    Its ids are in the order of its merges.  The vocabulary writes each byte as a
+    printable character: its own if it has one, else the next free one from 256 on.
+    """
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocabulary = tokenizers.Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
+    return WordCache(PairMerger({bytes(map(byte.__getitem__, token)): number for token, number in vocabulary.items()
+                                 if all(c in byte for c in token)}))
 
 
 def tokenize(docs: DataFrame, text: str, tokenizer_file: str, end_id: int, integer: str = "<u4") -> DataFrame:
     """Append ``token_bytes``: a text's ids and ``end_id`` as little-endian unsigned integers.
 
-    The tokenizer library encodes each distinct word of a byte-level BPE once.
+    The ids are those that the tokenizer library gives, without special tokens.
     """
     end = np.array([end_id], integer).tobytes()
     width = len(end)
