@@ -12,30 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd HH:mm:ss with an optional fraction of up to six digits.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?$"
+# yyyy-MM-dd HH:mm:ss with an optional fraction, of which microseconds are kept.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+BEYOND_MICROSECONDS = r"(\.\d{6})\d+$"
 # M/d/yyyy H:mm:ss or M/d/yyyy H:mm, one or two digits for month, day and hour.
 US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
-US_SECONDS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
 # Collision dates: M/d/yyyy or yyyy-MM-dd; collision times: H:mm.
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 CLOCK_TIME = r"^(\d{1,2}):(\d{1,2})$"
 
 
-def _wall_clock(text: Column, pattern: str) -> Column:
-    """Parse with a datetime pattern; the session zone is UTC, so converting
-    the parsed instant to ``TIMESTAMP_NTZ`` returns the written wall clock."""
-    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+def _us_timestamp(text: Column) -> Column:
+    """Build the wall clock from its numbers, whatever the session's time zone."""
+    parts = F.split(text, "[/ :]")
+    month, day, year, hour, minute, second = (F.coalesce(F.get(parts, F.lit(i)), F.lit("0")).try_cast("int") for i in range(6))
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
 
 
 def parse_trip_timestamp(text: Column) -> Column:
     """Read a trip start or end time in any of the three styles, else NULL."""
     # The pattern is chosen by the text's shape, so a valid time never pays
     # for a failed parse attempt.
-    return (F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
-            .when(text.rlike(US_SECONDS), _wall_clock(text, "M/d/yyyy H:m:s"))
-            .when(text.rlike(US_TIMESTAMP), _wall_clock(text, "M/d/yyyy H:m")))
+    return (F.when(text.rlike(ISO_TIMESTAMP), F.regexp_replace(text, BEYOND_MICROSECONDS, "$1").try_cast("timestamp_ntz"))
+            .when(text.rlike(US_TIMESTAMP), _us_timestamp(text)))
 
 
 def parse_crash_date(text: Column) -> Column:
@@ -46,9 +46,10 @@ def parse_crash_date(text: Column) -> Column:
 
 def crash_timestamp(crash_date: Column, time_text: Column) -> Column:
     """The collision date at its ``H:mm`` clock time; NULL if either is unreadable."""
-    stamp = F.concat(F.date_format(crash_date, "yyyy-MM-dd"), F.lit(" "), time_text)
+    clock = F.split(time_text, ":")
+    hour, minute = (F.get(clock, F.lit(i)).try_cast("int") for i in range(2))
     return F.when(time_text.rlike(CLOCK_TIME) & crash_date.isNotNull(),
-                  _wall_clock(stamp, "yyyy-MM-dd H:m"))
+                  F.try_make_timestamp_ntz(F.year(crash_date), F.month(crash_date), F.day(crash_date), hour, minute, F.lit(0)))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -21,18 +21,19 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Coordinates beyond this magnitude cannot be on Earth; they get no cell.
+# Coordinates beyond this magnitude share the outermost cells.
 _MAX_ABS_COORD = 1e6
 # Box cells broadcast at most (a few tens of megabytes).
 DEFAULT_BROADCAST_LIMIT = 500_000
 
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < _MAX_ABS_COORD)
+def _is_number(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c)
 
 
 def _cell(c: Column, width: float) -> Column:
-    return F.floor(c / F.lit(width))
+    inside = F.least(F.greatest(c, F.lit(-_MAX_ABS_COORD)), F.lit(_MAX_ABS_COORD))
+    return F.floor(inside / F.lit(width))
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
@@ -48,7 +49,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
     min_lat, max_lat, min_lng, max_lng = (F.col(b) for b in bounds)
     p_lat, p_lng = F.col(lat), F.col(lng)
 
-    valid = _finite(min_lat) & _finite(max_lat) & _finite(min_lng) & _finite(max_lng)
+    valid = _is_number(min_lat) & _is_number(max_lat) & _is_number(min_lng) & _is_number(max_lng)
     rows = (_cell(max_lat, cell_deg) - _cell(min_lat, cell_deg) + 1)
     cols = (_cell(max_lng, cell_deg) - _cell(min_lng, cell_deg) + 1)
     sized = (boxes.where(valid & (min_lat <= max_lat) & (min_lng <= max_lng))
@@ -64,7 +65,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
     cells = (small_boxes.drop("_ncells")
              .withColumn("_cy", F.explode(F.sequence(_cell(min_lat, cell_deg), _cell(max_lat, cell_deg))))
              .withColumn("_cx", F.explode(F.sequence(_cell(min_lng, cell_deg), _cell(max_lng, cell_deg)))))
-    located = (points.where(_finite(p_lat) & _finite(p_lng))
+    located = (points.where(_is_number(p_lat) & _is_number(p_lng))
                .withColumn("_cy", _cell(p_lat, cell_deg))
                .withColumn("_cx", _cell(p_lng, cell_deg)))
 
@@ -81,6 +82,6 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
                                      cell_deg=coarser, max_cells=max_cells,
                                      broadcast_limit=broadcast_limit)
     else:
-        wide_pairs = (points.where(_finite(p_lat) & _finite(p_lng))
+        wide_pairs = (points.where(_is_number(p_lat) & _is_number(p_lng))
                       .join(F.broadcast(large_boxes), inside, "inner"))
     return grid_pairs.unionByName(wide_pairs)

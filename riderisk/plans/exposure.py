@@ -8,7 +8,7 @@ rows; their statistics (medians, correlations, tests) run on them directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.functions.categories import rider_segment, vehicle_group
@@ -100,10 +100,15 @@ def borough_exposure_gap(station_index: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- statistics
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation, NULL where a side is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def exposure_correlation(slots: DataFrame) -> DataFrame:
     """Pearson correlation of trips and collisions across slots, two-sided p-value."""
-    agg = slots.agg(F.count(F.lit(1)).alias("n"),
-                    F.corr(F.col("trip_count").cast("double"), F.col("crash_count").cast("double")).alias("_r"))
+    x, y = F.col("trip_count").cast("double"), F.col("crash_count").cast("double")
+    agg = slots.agg(F.count(F.lit(1)).alias("n"), _correlation(x, y).alias("_r"))
     r = F.when(F.col("n") >= 3, F.col("_r"))
     dof = (F.col("n") - 2).cast("double")
     t = r * F.sqrt(dof / (F.lit(1.0) - r * r))
@@ -136,9 +141,10 @@ def exposure_regression(slots: DataFrame) -> DataFrame:
     y = F.col("crash_count").cast("double")
     x = F.col("trip_count").cast("double")
     agg = slots.agg(F.count(F.lit(1)).alias("n"), F.var_pop(x).alias("vx"),
-                    F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-                    F.corr(x, y).alias("r"))
+                    F.try_divide(F.covar_pop(x, y), F.var_pop(x)).alias("slope"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+                    _correlation(x, y).alias("r"))
     ok = (F.col("n") >= 2) & (F.col("vx") > 0)
+    agg = agg.withColumn("intercept", F.col("my") - F.col("slope") * F.col("mx"))
     return agg.select(F.when(ok, F.col("slope")).alias("slope"),
                       F.when(ok, F.col("intercept")).alias("intercept"),
                       F.when(ok, F.col("r") * F.col("r")).alias("r2"))

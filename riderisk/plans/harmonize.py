@@ -133,7 +133,9 @@ def _text(name: str) -> Column:
 
 
 def _number(name: str) -> Column:
-    return _text(name).try_cast("double")
+    """A field as a finite number; texts such as ``NaN`` are none."""
+    value = _text(name).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _station_id(name: str) -> Column:
@@ -211,3 +213,8 @@ def collisions(crash_lines: DataFrame) -> DataFrame:
     """The cleaned collision table: records whose coordinates both read as numbers."""
     return (collision_records(crash_lines)
             .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+
+
+def has_coordinates() -> Column:
+    """True for classified collision lines with a readable latitude and longitude."""
+    return _number("latitude").isNotNull() & _number("longitude").isNotNull()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.plans import harmonize
-from riderisk.session import new_run_dir, path_exists
+from riderisk.session import job_dir, new_run_dir, path_exists
 from riderisk.sources import csv_lines, tables
 
 MEMBER_KEYS = harmonize.MEMBER_KEYS
@@ -88,7 +88,7 @@ def trip_master_rebuild(trip_lines: DataFrame, path: str | None = None) -> DataF
         return master
     (master.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("system", "yyyymm").parquet(path))
-    stored = master.sparkSession.read.parquet(path)
+    stored = master.sparkSession.read.schema(master.schema).parquet(path)  # months stay text
     return stored.select(*harmonize.TRIP_MASTER_COLUMNS)
 
 
@@ -174,14 +174,6 @@ def stored_trips(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/trips")
 
 
-def stored_member_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Members and data rows per monthly table, read from what the loads stored."""
-    manifest = read_manifest(spark, store)
-    return (manifest.groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("members"), F.sum("row_count").cast("bigint").alias("data_rows"))
-            .orderBy("table_name"))
-
-
 def trip_ingest_restart(trip_lines: DataFrame, manifest: DataFrame, store: str,
                         batch_members: int = 25) -> DataFrame:
     """Load new members through an interrupted run and its restarts.
@@ -217,7 +209,8 @@ def raw_collision_table(crash_lines: DataFrame) -> DataFrame:
     """Every collision data row with each CSV column kept as text, named by the header."""
     classified = harmonize.classified_crash_lines(crash_lines)
     # One header per export file; only the distinct header texts come back.
-    headers = [r["header_fields"] for r in classified.select("header_fields").distinct().collect()]
+    headers = [r["header_fields"] for r in csv_lines.member_headers(crash_lines, harmonize.CRASH_KEYS)
+               .select("header_fields").distinct().orderBy("header_fields").collect()]
     names: list[str] = []
     for fields in headers:
         for name in fields:
@@ -254,6 +247,49 @@ def collision_ingest(crash_lines: DataFrame, store: str) -> tuple[DataFrame, int
     return stored.select(*harmonize.COLLISION_COLUMNS), dropped
 
 
+def collision_load_report(crash_lines: DataFrame) -> DataFrame:
+    """What became of every line of each export file.
+
+    A file without a header has only malformed lines; repeats count each time.
+    """
+    classified = harmonize.classified_crash_lines(crash_lines)
+    data = F.col("kind") == csv_lines.DATA
+    placed = harmonize.has_coordinates()
+    return classified.groupBy("source_file").agg(
+        F.count_if(F.col("kind").isNotNull()).cast("bigint").alias("total_lines"),
+        F.count_if(F.col("kind").isNotNull() & ~data).cast("bigint").alias("malformed"),
+        F.count_if(data & ~placed).cast("bigint").alias("no_coordinates"),
+        F.count_if(data & placed).cast("bigint").alias("loaded")).orderBy("source_file")
+
+
+def collision_current(collisions: DataFrame) -> DataFrame:
+    """The last report of every collision, and how many reports it had.
+
+    The last is the one with the highest file name, then line.  Rows without a
+    collision id can't be matched and all stay.
+    """
+    order = ["source_file", "line_no", *[c for c in harmonize.COLLISION_COLUMNS if c not in ("source_file", "line_no")]]
+    known = (collisions.where(F.col("collision_id").isNotNull()).groupBy(F.col("collision_id").alias("id"))
+             .agg(F.max(F.struct(*order)).alias("last"), F.count(F.lit(1)).cast("bigint").alias("reports")))
+    unknown = collisions.where(F.col("collision_id").isNull()).withColumn("reports", F.lit(1).cast("bigint"))
+    columns = [*harmonize.COLLISION_COLUMNS, "reports"]
+    return known.select("last.*", "reports").select(*columns).unionByName(unknown.select(*columns))
+
+
+def manifest_audit(manifest: DataFrame, trip_lines: DataFrame) -> DataFrame:
+    """Compare the manifest's latest row of each member with what is in storage."""
+    recorded = manifest.groupBy(*MEMBER_KEYS).agg(
+        F.count(F.lit(1)).cast("bigint").alias("loads"),
+        F.max(F.struct("ingested_at", "row_count"))["row_count"].cast("bigint").alias("recorded_rows"))
+    stored = archive_member_index(trip_lines).select(*MEMBER_KEYS, F.col("data_rows").alias("stored_rows"))
+    loads = F.coalesce("loads", F.lit(0).cast("bigint"))
+    status = (F.when(F.col("stored_rows").isNull(), "missing").when(loads == 0, "new")
+              .when(~F.col("recorded_rows").eqNullSafe(F.col("stored_rows")), "differs").otherwise("ok"))
+    return (recorded.join(stored, list(MEMBER_KEYS), "full")
+            .select(*MEMBER_KEYS, loads.alias("loads"), "recorded_rows", "stored_rows", status.alias("status"))
+            .orderBy(*MEMBER_KEYS))
+
+
 # ---------------------------------------------------------------- whole ingest
 
 def ingest_run(listing: DataFrame, trip_lines: DataFrame, manifest: DataFrame, crash_lines: DataFrame,
@@ -298,14 +334,15 @@ def run_trip_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trip_master_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the trip master in a fresh store folder."""
-    store = new_run_dir(spark, "trip_master_rebuild")
+    store = job_dir(spark, "trip_master_rebuild")
     return trip_master_rebuild(tables.trip_lines(spark, data_dir), f"{store}/trip_master")
 
 
 def run_trip_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load new members into a fresh store seeded with the given manifest."""
-    store = new_run_dir(spark, "trip_archive_ingest")
-    seed_manifest(spark, store, tables.ingest_manifest(spark, data_dir))
+    """Load new members into the job's store; a new store starts with the given manifest."""
+    store = job_dir(spark, "trip_archive_ingest")
+    if not path_exists(spark, f"{store}/manifest"):
+        seed_manifest(spark, store, tables.ingest_manifest(spark, data_dir))
     return trip_archive_ingest(tables.trip_lines(spark, data_dir), store)
 
 
@@ -315,13 +352,28 @@ def run_trip_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_collision_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = new_run_dir(spark, "collision_ingest")
+    store = job_dir(spark, "collision_ingest")
     stored, _dropped = collision_ingest(tables.crash_lines(spark, data_dir), store)
     return stored
 
 
 def run_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = new_run_dir(spark, "ingest_run")
+    store = job_dir(spark, "ingest_run")
     return ingest_run(tables.object_listing(spark, data_dir), tables.trip_lines(spark, data_dir),
                       tables.ingest_manifest(spark, data_dir), tables.crash_lines(spark, data_dir), store)
 
+
+def run_collision_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collision_load_report(tables.crash_lines(spark, data_dir))
+
+
+def run_collision_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current record of every collision, replacing the previous table."""
+    store = job_dir(spark, "collision_current")
+    collisions, _ = collision_ingest(tables.crash_lines(spark, data_dir), store)
+    collision_current(collisions).write.mode("overwrite").parquet(f"{store}/collisions_current")
+    return spark.read.parquet(f"{store}/collisions_current")
+
+
+def run_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest_audit(tables.ingest_manifest(spark, data_dir), tables.trip_lines(spark, data_dir))

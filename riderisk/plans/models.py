@@ -24,7 +24,7 @@ from riderisk.operators.quantiles import order_statistics
 from riderisk.operators.sampling import key_uniform
 from riderisk.plans import routes as route_plans
 from riderisk.plans import stations
-from riderisk.session import checkpoint_dir, new_run_dir
+from riderisk.session import checkpoint_dir, job_dir
 
 INJURY_COST = 35000
 DEATH_COST = 500000
@@ -85,14 +85,14 @@ def station_clusters(features: DataFrame, k: int = CLUSTERS, restarts: int = RES
     return lloyd_refine(assigned).select("name", "cluster")
 
 
-def lloyd_refine(assigned: DataFrame, rounds: int = 20) -> DataFrame:
+def lloyd_refine(assigned: DataFrame) -> DataFrame:
     """Move each point to its nearest cluster mean until assignments settle.
 
     Each round is checkpointed to the shared checkpoint folder, so the plan
     does not grow with the number of rounds.
     """
     checkpoint_dir(assigned.sparkSession)
-    for _ in range(rounds):
+    while True:  # every move lowers the total distance, so this ends
         centres = assigned.groupBy("cluster").agg(F.avg("z_trips").alias("ct"), F.avg("z_risk").alias("cr"))
         dist = (F.col("z_trips") - F.col("ct")) ** 2 + (F.col("z_risk") - F.col("cr")) ** 2
         # Centres are at most k rows.
@@ -249,7 +249,7 @@ def run_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_liability_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist, also written as an ordered CSV report."""
     watch = liability_watchlist(_tiers(_index(spark, data_dir))).cache()
-    folder = new_run_dir(spark, "liability_watchlist")
+    folder = job_dir(spark, "liability_watchlist")
     route_plans.write_report_csv(watch, f"{folder}/watchlist_csv", [F.col("est_liability").desc(), "name"])
     return watch
 

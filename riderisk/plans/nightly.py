@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.plans import harmonize, models, routes, stations
-from riderisk.session import checkpoint_dir, new_run_dir
+from riderisk.session import checkpoint_dir, job_dir
 from riderisk.sources import tables
 
 LOG = logging.getLogger(__name__)
@@ -64,4 +64,4 @@ def run_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     trips = harmonize.system_trips(harmonize.trip_master(tables.trip_lines(spark, data_dir)), "NYC").checkpoint()
     collisions = harmonize.collisions(tables.crash_lines(spark, data_dir)).checkpoint()
-    return risk_analysis(trips, collisions, new_run_dir(spark, "risk_analysis_run"))
+    return risk_analysis(trips, collisions, job_dir(spark, "risk_analysis_run"))

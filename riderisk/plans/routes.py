@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.geo import degree_distance, inside_geofence
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import inputs
-from riderisk.session import new_run_dir
+from riderisk.session import job_dir
 
 TOP_ROUTES = 500
 ROUTE_COLUMNS = ("source", "target", "volume", "s_lat", "s_lng", "e_lat", "e_lng", "min_lat", "max_lat",
@@ -144,10 +144,11 @@ def route_station_nodes(map_layer: DataFrame) -> DataFrame:
 def write_report_csv(df: DataFrame, path: str, order_by) -> str:
     """Write a small ordered report as one CSV file with a header.
 
-    Values are written as they are: no trimming of leading or trailing spaces.
+    Values are written as they are: no trimming of leading or trailing spaces,
+    and a quote inside a value is doubled, as CSV readers expect.
     """
     (df.coalesce(1).sortWithinPartitions(*order_by).write.mode("overwrite")
-     .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -175,7 +176,7 @@ def run_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the route risk table and store it with its graph."""
-    return store_route_graph(_route_risk(spark, data_dir), new_run_dir(spark, "route_risk"))
+    return store_route_graph(_route_risk(spark, data_dir), job_dir(spark, "route_risk"))
 
 
 def run_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def run_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_top_risky_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 riskiest routes, also written as the report CSV."""
     report = top_risky_routes(_route_risk(spark, data_dir)).cache()
-    folder = new_run_dir(spark, "top_risky_routes")
+    folder = job_dir(spark, "top_risky_routes")
     write_report_csv(report, f"{folder}/top_risky_routes_csv", ["rank"])
     return report
 

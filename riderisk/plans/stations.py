@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import harmonize, inputs
-from riderisk.session import new_run_dir
+from riderisk.session import job_dir
 from riderisk.sources import tables
 
 STATION_RADIUS_DEG = 0.0015
@@ -126,7 +126,7 @@ def run_station_crash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_station_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the station safety index and store it as a table."""
     index = station_safety_index(inputs.nyc_trips(spark, data_dir), inputs.collisions(spark, data_dir))
-    return store_station_index(index, new_run_dir(spark, "station_safety_index") + "/station_safety_index")
+    return store_station_index(index, job_dir(spark, "station_safety_index") + "/station_safety_index")
 
 
 def run_station_safety_index_unstored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     current = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="riderisk-ckpt-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(current)
@@ -80,6 +82,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder of a job's tables.
+
+    With ``spark.riderisk.store`` set it is the same in every run, so each run
+    replaces or continues the last; otherwise it is a fresh one.
+    """
+    if spark.conf.get(STORE_CONF_KEY, None):
+        return f"{store_root(spark)}/{job}"
+    return new_run_dir(spark, job)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be inspected with ``os``."""
     if path.startswith("file:"):

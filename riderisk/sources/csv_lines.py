@@ -119,7 +119,7 @@ def attach_headers(lines: DataFrame, headers: DataFrame, keys: Sequence[str],
     headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
     small = headers.count() <= broadcast_limit
     side = F.broadcast(headers) if small else headers
-    return lines.join(side, list(keys), "inner")
+    return lines.join(side, list(keys), "left")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -138,10 +138,12 @@ def classify_lines(with_headers: DataFrame) -> DataFrame:
     ``kind`` is NULL for the header line itself, ``data`` for a data row and
     otherwise the reason the line is rejected: ``header`` (a repeated header),
     ``empty`` or ``fields`` (wrong field count, or a quote left open or
-    followed by other characters).
+    followed by other characters).  In a member without a first line there is
+    no field count to match, so all its lines are ``fields``.
     """
     line = F.col("line")
     kind = (F.when(F.col("line_no") == 1, F.lit(None).cast("string"))
+            .when(F.col("header").isNull(), F.lit(FIELDS))
             .when(line == F.col("header"), F.lit(HEADER))
             .when(line == "", F.lit(EMPTY))
             .when(~F.col("well_formed"), F.lit(FIELDS))
