@@ -109,11 +109,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     _from_texts(docs, "id bigint, version bigint, start bigint, anchor bigint, whole bigint, windows binary", matched).write.parquet(stored)
     stretches = spark.read.parquet(stored)
     size = (F.length("windows") / 8).cast("bigint")
-    kinds = stretches.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "version", "start", "windows")).alias("one"))
     # Stretches that occur as a whole somewhere else.
+    wholes = stretches.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1")
     complete = (stretches.select("id", "version", "start", size.alias("size"), "anchor", "whole")
-                .join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi"))
+                .join(wholes.select("anchor", "whole"), ["anchor", "whole"], "left_semi"))
+    # Only where an anchor has different neighbours is there anything to follow.
+    differing = stretches.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
+    kinds = stretches.join(differing.select("anchor"), "anchor", "left_semi").groupBy("anchor", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "version", "start", "windows")).alias("one"))
     # Windows that stretches of different extent share; those that occur once are what is left to decide.
     numbers = F.sequence(F.lit(0).cast("bigint"), (F.length("one.windows") / 8).cast("bigint") - 1)
     windows = kinds.select("anchor", "n", "one.id", "one.version", "one.start", F.col("one.windows").alias("windows"), F.explode(numbers).alias("i")).select(
