@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.timeparse import (crash_timestamp, parse_crash_date,
                                           parse_trip_timestamp, seconds_between)
 from riderisk.sources import csv_lines
+from riderisk.sources.archives import JUNK_PATH_PARTS
 
 MEMBER_KEYS = ("source_file", "csv_path")
 CRASH_KEYS = ("source_file",)
@@ -56,8 +57,6 @@ CRASH_COLUMNS: dict[str, str] = {
     "vehicle_1": "VEHICLE TYPE CODE 1",
 }
 
-# Member paths that are archive junk rather than data.
-JUNK_PATH_PARTS = ("__MACOSX", "/._", ".DS_Store")
 MONTH_PATTERN = r"(20\d{2})(\d{2})"
 UNKNOWN_MONTH = "unknown"
 
@@ -121,8 +120,7 @@ def classified_trip_lines(trip_lines: DataFrame, broadcast_limit: int = csv_line
     Columns: member keys, ``line_no``, ``line``, routing, header columns,
     ``pos_*`` alias positions, ``fields`` and ``kind`` (see ``csv_lines``).
     """
-    parsed = csv_lines.parse_members(eligible_lines(trip_lines), MEMBER_KEYS, TRIP_ALIASES, broadcast_limit,
-                                     keep_members_whole=True)
+    parsed = csv_lines.parse_members(eligible_lines(trip_lines), MEMBER_KEYS, TRIP_ALIASES, broadcast_limit)
     return with_routing(parsed)
 
 

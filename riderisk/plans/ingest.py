@@ -5,6 +5,8 @@ Storage layout under a store folder::
 
     trips/system=NYC/yyyymm=201607/member=<id>/part-*.parquet   loaded trip rows
     rejected/...                                                quarantined lines
+    failed/                                                     members without a header, by run
+    unpacked/, unreadable/                                      lines of stored archives, and what gave none
     manifest/                                                   one row per loaded member
     trip_master/system=.../yyyymm=.../                          rebuilt master
     collisions_raw/, collisions/, collision_rejects/            collision tables
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riderisk.plans import harmonize
 from riderisk.session import job_dir, new_run_dir, path_exists
-from riderisk.sources import csv_lines, tables
+from riderisk.sources import archives, csv_lines, tables
 
 MEMBER_KEYS = harmonize.MEMBER_KEYS
 MANIFEST_SCHEMA = "source_file string, csv_path string, table_name string, row_count bigint, ingested_at timestamp"
@@ -86,7 +88,7 @@ def trip_master_rebuild(trip_lines: DataFrame, path: str | None = None) -> DataF
     master = harmonize.trip_master(trip_lines)
     if path is None:
         return master
-    (master.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (master.hint("rebalance", "system", "yyyymm").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("system", "yyyymm").parquet(path))
     stored = master.sparkSession.read.schema(master.schema).parquet(path)  # months stay text
     return stored.select(*harmonize.TRIP_MASTER_COLUMNS)
@@ -113,24 +115,33 @@ def new_members(trip_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return harmonize.eligible_lines(trip_lines).join(recorded, list(MEMBER_KEYS), "left_anti")
 
 
-def load_members(lines: DataFrame, store: str) -> DataFrame:
-    """Store the data rows and rejected lines of the given members.
+def load_members(lines: DataFrame, store: str, run_at, record: bool = True) -> None:
+    """Store the data rows and rejected lines of the given members, then record them.
 
-    Returns one row per member: ``source_file, csv_path, table_name,
-    row_count``.  Member partitions are overwritten, never appended.
+    Member partitions are overwritten, never appended.  A member without a header
+    can't be read: it is listed in ``failed`` instead of the manifest, so the next
+    run tries it again.  ``record=False`` leaves the manifest as it is.
     """
     # Three outputs read the classified lines; keep them once, without the
     # per-member header text and fields that the outputs do not need.
-    classified = (harmonize.classified_trip_lines(lines).drop("header", "header_fields", "n_header")
+    classified = (harmonize.classified_trip_lines(lines).drop("header", "header_fields")
                   .withColumn("member", member_id()).persist(StorageLevel.MEMORY_AND_DISK))
     rows = harmonize.harmonize_trips(classified).withColumn("member", member_id())
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing gathers a member's rows into few files and splits a very large member.
+    (rows.hint("rebalance", "member").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("system", "yyyymm", "member").parquet(f"{store}/trips"))
-    (rejected_from(classified).withColumn("member", member_id())
+    (rejected_from(classified).withColumn("member", member_id()).hint("rebalance", "member")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("member").parquet(f"{store}/rejected"))
-    return (classified.groupBy(*MEMBER_KEYS, "table_name")
-            .agg(F.count_if(F.col("kind") == csv_lines.DATA).cast("bigint").alias("row_count")))
+    members = (classified.groupBy(*MEMBER_KEYS, "table_name")
+               .agg(F.count_if(F.col("kind") == csv_lines.DATA).cast("bigint").alias("row_count"),
+                    F.count("n_header").alias("readable"))
+               .withColumn("ingested_at", F.lit(run_at).cast("timestamp")))
+    if record:
+        members.where("readable = 0").select(*MEMBER_KEYS, F.col("ingested_at").alias("tried_at")).write.mode("append").parquet(f"{store}/failed")
+        members.where("readable > 0").drop("readable").select(
+            *MEMBER_KEYS, "table_name", "row_count", "ingested_at").write.mode("append").parquet(f"{store}/manifest")
+    classified.unpersist()
 
 
 def trip_archive_ingest(trip_lines: DataFrame, store: str, batch_members: int | None = None,
@@ -155,20 +166,47 @@ def trip_archive_ingest(trip_lines: DataFrame, store: str, batch_members: int |
         batches = []
         for group in groups:
             wanted = spark.createDataFrame([tuple(r) for r in group], "source_file string, csv_path string")
-            batches.append(pending.join(F.broadcast(wanted), list(MEMBER_KEYS), "left_semi"))
+            # The scan skips the files of other batches.
+            files = pending.where(F.col("source_file").isin(sorted({r["source_file"] for r in group})))
+            batches.append(files.join(F.broadcast(wanted), list(MEMBER_KEYS), "left_semi"))
     for number, batch in enumerate(batches, start=1):
-        loaded = load_members(batch, store)
-        if stop_before_manifest and stop_after_batches is not None and number == stop_after_batches:
-            break
-        entries = loaded.select(*MEMBER_KEYS, "table_name", "row_count",
-                                F.lit(run_at).cast("timestamp").alias("ingested_at"))
-        entries.write.mode("append").parquet(f"{store}/manifest")
+        load_members(batch, store, run_at, record=not (stop_before_manifest and number == stop_after_batches))
         if stop_after_batches is not None and number >= stop_after_batches:
             break
     manifest = read_manifest(spark, store)
     return manifest.where(F.col("ingested_at") == F.lit(run_at).cast("timestamp")).orderBy(*MEMBER_KEYS)
 
 
+def unpack_archives(files: DataFrame, store: str) -> DataFrame:
+    """Store what the archives hold, and apart from it the members and archives that gave nothing.
+
+    Returns the stored records (see ``sources.archives``).
+    """
+    spark = files.sparkSession
+    archives.archive_records(files).write.mode("overwrite").parquet(f"{store}/unpacked")
+    records = spark.read.parquet(f"{store}/unpacked")
+    (records.where(F.col("problem").isNotNull()).select(*MEMBER_KEYS, "problem")
+     .write.mode("overwrite").parquet(f"{store}/unreadable"))
+    return records
+
+
+def archive_load_run(files: DataFrame, store: str) -> DataFrame:
+    """Load stored archives from their bytes and say what became of every member.
+
+    ``outcome`` is ``known`` for members that the manifest already had, ``loaded``
+    for new ones and ``failed`` for those that can't be read, which the next run
+    tries again.
+    """
+    records = unpack_archives(files, store)
+    lines = records.where(F.col("problem").isNull()).select(*archives.LINE_COLUMNS)
+    loaded = trip_archive_ingest(lines, store).select(*MEMBER_KEYS, "row_count", F.lit(True).alias("new"))
+    recorded = read_manifest(files.sparkSession, store).select(*MEMBER_KEYS).distinct().withColumn("known", F.lit(True))
+    members = harmonize.with_routing(records.select(*MEMBER_KEYS).distinct())
+    outcome = F.when(F.col("new"), "loaded").when(F.col("known"), "known").otherwise("failed")
+    return (members.join(loaded, list(MEMBER_KEYS), "left").join(recorded, list(MEMBER_KEYS), "left")
+            .select(*MEMBER_KEYS, "table_name", outcome.alias("outcome"), "row_count").orderBy(*MEMBER_KEYS))
+
+
 def stored_trips(spark: SparkSession, store: str) -> DataFrame:
     """Trip rows stored by incremental loads."""
     return spark.read.parquet(f"{store}/trips")
@@ -346,6 +384,20 @@ def run_trip_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_archive_ingest(tables.trip_lines(spark, data_dir), store)
 
 
+def run_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line table of all stored archives; what gave no lines is stored as ``unreadable``."""
+    records = unpack_archives(tables.archive_objects(spark, data_dir), job_dir(spark, "archive_lines"))
+    return records.where(F.col("problem").isNull()).select(*archives.LINE_COLUMNS)
+
+
+def run_archive_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored archives into the job's store; a new store starts with the given manifest."""
+    store = job_dir(spark, "archive_load_run")
+    if not path_exists(spark, f"{store}/manifest"):
+        seed_manifest(spark, store, tables.ingest_manifest(spark, data_dir))
+    return archive_load_run(tables.archive_objects(spark, data_dir), store)
+
+
 def run_trip_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_dir(spark, "trip_ingest_restart")
     return trip_ingest_restart(tables.trip_lines(spark, data_dir), tables.ingest_manifest(spark, data_dir), store)

@@ -23,7 +23,7 @@ from riderisk.functions.categories import borough_code
 from riderisk.operators.quantiles import order_statistics
 from riderisk.operators.sampling import key_uniform
 from riderisk.plans import routes as route_plans
-from riderisk.plans import stations
+from riderisk.plans import inputs, stations
 from riderisk.session import checkpoint_dir, job_dir
 
 INJURY_COST = 35000
@@ -119,6 +119,22 @@ def risk_tiers(index: DataFrame, clusters: DataFrame) -> DataFrame:
     return joined.join(F.broadcast(tiers), "cluster").select(*TIER_COLUMNS)
 
 
+def station_index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Stations whose risk index or tier differs between two tier tables, or that only one has."""
+    columns = ("trip_count", "risk_index", "insurance_tier")
+    sides = [tiers.select("name", *[F.col(c).alias(f"{c}_{side}") for c in columns], F.lit(True).alias(side))
+             for side, tiers in (("before", before), ("after", after))]
+    same = F.lit(True)
+    for column in ("before", "after"):
+        same = same & F.col(column).isNotNull()
+    for column in ("risk_index", "insurance_tier"):
+        same = same & F.col(f"{column}_before").eqNullSafe(F.col(f"{column}_after"))
+    return (sides[0].join(sides[1], "name", "full").where(~same)
+            .select("name", "trip_count_before", "trip_count_after", "risk_index_before", "risk_index_after",
+                    (F.col("risk_index_after") - F.col("risk_index_before")).alias("index_change"),
+                    "insurance_tier_before", "insurance_tier_after"))
+
+
 def liability_watchlist(tiers: DataFrame, top_n: int = 10, injury_cost: int = INJURY_COST,
                         death_cost: int = DEATH_COST) -> DataFrame:
     """Stations with the highest estimated cyclist liability."""
@@ -246,6 +262,20 @@ def run_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tiers(_index(spark, data_dir))
 
 
+def run_station_index_changes(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Store the station index and tiers as of a date and as of now, and compare the two tables."""
+    trips, crashes = inputs.nyc_trips(spark, data_dir), inputs.collisions(spark, data_dir)
+    folder = job_dir(spark, "station_index_changes")
+    runs = {"before": (trips.where(F.col("started_at") < F.lit(cutoff).cast("timestamp_ntz")),
+                       crashes.where(F.col("crash_date") < F.lit(cutoff).cast("date"))), "after": (trips, crashes)}
+    stored = []
+    for name, (some_trips, some_crashes) in runs.items():
+        index = stations.store_station_index(stations.station_safety_index(some_trips, some_crashes), f"{folder}/{name}/index")
+        _tiers(index).write.mode("overwrite").parquet(f"{folder}/{name}/tiers")
+        stored.append(spark.read.parquet(f"{folder}/{name}/tiers"))
+    return station_index_changes(*stored)
+
+
 def run_liability_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist, also written as an ordered CSV report."""
     watch = liability_watchlist(_tiers(_index(spark, data_dir))).cache()

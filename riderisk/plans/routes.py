@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.geo import degree_distance, inside_geofence
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import inputs
-from riderisk.session import job_dir
+from riderisk.session import checkpoint_dir, job_dir
 
 TOP_ROUTES = 500
 ROUTE_COLUMNS = ("source", "target", "volume", "s_lat", "s_lng", "e_lat", "e_lng", "min_lat", "max_lat",
@@ -78,11 +78,14 @@ def route_risk(trips: DataFrame, collisions: DataFrame, top_n: int = TOP_ROUTES,
     coords = route_coordinates(trips, routes)
     boxed = (route_bounds(routes.join(coords, ["source", "target"], "inner"))
              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Collisions at one place lie in the same boxes: count them before the join.
+    checkpoint_dir(trips.sparkSession)
     points = (collisions.where(F.col("collision_id").isNotNull())
-              .select(F.col("latitude").alias("_plat"), F.col("longitude").alias("_plng")))
+              .groupBy(F.col("latitude").alias("_plat"), F.col("longitude").alias("_plng"))
+              .agg(F.count(F.lit(1)).alias("_n")).checkpoint())
     boxes = boxed.select("source", "target", "min_lat", "max_lat", "min_lng", "max_lng")
     hits = (points_in_boxes(points, boxes, lat="_plat", lng="_plng", cell_deg=cell_deg)
-            .groupBy("source", "target").agg(F.count(F.lit(1)).alias("_hits")))
+            .groupBy("source", "target").agg(F.sum("_n").alias("_hits")))
     dist = degree_distance(F.col("s_lat"), F.col("s_lng"), F.col("e_lat"), F.col("e_lng"))
     accidents = F.coalesce(F.col("_hits"), F.lit(0)).cast("bigint")
     risk = F.col("path_accidents") * F.lit(1000.0) / (F.col("volume") * F.col("dist_deg"))

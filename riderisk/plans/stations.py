@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import harmonize, inputs
-from riderisk.session import job_dir
+from riderisk.session import checkpoint_dir, job_dir
 from riderisk.sources import tables
 
 STATION_RADIUS_DEG = 0.0015
@@ -103,6 +103,24 @@ def station_safety_index(trips: DataFrame, collisions: DataFrame,
         risk_index(injuries, deaths, F.col("trip_count")).alias("risk_index"))
 
 
+def station_successors(trips: DataFrame, radius_deg: float = STATION_RADIUS_DEG) -> DataFrame:
+    """Station names that went out of use, each with the names that later appeared at its place.
+
+    Names are compared exactly, so another spelling of a name is a station of its own.
+    """
+    checkpoint_dir(trips.sparkSession)
+    known = (trips.where(F.col("start_station_name").isNotNull()).groupBy("start_station_name")
+             .agg(F.avg("start_lat").alias("lat"), F.avg("start_lng").alias("lng"), F.min("yyyymm").alias("first_month"),
+                  F.max("yyyymm").alias("last_month"), F.count(F.lit(1)).alias("trips")).checkpoint())
+    old = known.select(F.col("start_station_name").alias("old_name"), "last_month", F.col("trips").alias("old_trips"),
+                       (F.col("lat") - radius_deg).alias("min_lat"), (F.col("lat") + radius_deg).alias("max_lat"),
+                       (F.col("lng") - radius_deg).alias("min_lng"), (F.col("lng") + radius_deg).alias("max_lng"))
+    new = known.select(F.col("start_station_name").alias("new_name"), "first_month", F.col("trips").alias("new_trips"), "lat", "lng")
+    return (points_in_boxes(new, old, lat="lat", lng="lng", cell_deg=2 * radius_deg)
+            .where(F.col("last_month") < F.col("first_month"))
+            .select("old_name", "new_name", "last_month", "first_month", "old_trips", "new_trips"))
+
+
 def cyclist_collisions(collisions: DataFrame) -> DataFrame:
     """Collisions in which a cyclist was injured or killed (NULL does not count)."""
     hurt = (F.col("cyclist_injured") > 0) | (F.col("cyclist_killed") > 0)
@@ -134,6 +152,10 @@ def run_station_safety_index_unstored(spark: SparkSession, data_dir: str) -> Dat
     return station_safety_index(inputs.nyc_trips(spark, data_dir), inputs.collisions(spark, data_dir))
 
 
+def run_station_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_successors(inputs.nyc_trips(spark, data_dir))
+
+
 def run_cyclist_station_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station safety index counting only collisions that hurt a cyclist."""
     return station_safety_index(inputs.nyc_trips(spark, data_dir),

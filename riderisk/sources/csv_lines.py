@@ -16,7 +16,7 @@ rows to Python:
   fields as the header that is not a copy of the header.
 
 Every line needs its member's header.  The per-member header table has one row
-per CSV file, so it is broadcast after its row count is checked; past the
+per CSV file, so it is broadcast after the size of its texts is checked; past the
 limit the join falls back to a shuffle join, which adaptive execution splits
 when one member holds most of the lines.
 """
@@ -25,12 +25,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.sources.tables import spread
-
 # One record: quoted fields may hold commas and doubled quotes; unquoted
 # fields hold neither commas nor quotes.  Possessive quantifiers keep the
 # match linear on long junk lines.
@@ -41,9 +38,9 @@ RECORD_PATTERN = r'^(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*
 # fields are never skipped.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
-# Most members hold many lines; a header table this size (one row per CSV
-# file) is a few tens of megabytes at most, so it is safe to broadcast.
-DEFAULT_HEADER_BROADCAST_LIMIT = 200_000
+# Characters of header text that are broadcast at most.  A row also holds the
+# split header, which makes it about three times as large.
+DEFAULT_HEADER_BROADCAST_LIMIT = 32_000_000
 
 DATA = "data"
 HEADER = "header"
@@ -113,11 +110,11 @@ def attach_headers(lines: DataFrame, headers: DataFrame, keys: Sequence[str],
                    broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT) -> DataFrame:
     """Join every line to its member's header.
 
-    The header table is counted first; when it is within ``broadcast_limit``
-    rows it is broadcast, so the (large) line table is never shuffled.
+    The header texts are measured first; within ``broadcast_limit`` characters
+    they are broadcast, so the (large) line table is never shuffled.
     """
-    headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
-    small = headers.count() <= broadcast_limit
+    size = headers.agg(F.sum(F.length("header") + 1)).first()[0] or 0
+    small = size <= broadcast_limit
     side = F.broadcast(headers) if small else headers
     return lines.join(side, list(keys), "left")
 
@@ -154,14 +151,7 @@ def classify_lines(with_headers: DataFrame) -> DataFrame:
 
 def parse_members(lines: DataFrame, keys: Sequence[str],
                   positions: Mapping[str, Sequence[str]] | None = None,
-                  broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT,
-                  keep_members_whole: bool = False) -> DataFrame:
-    """Classify every line of every member against that member's header.
-
-    ``keep_members_whole`` spreads a small input by member rather than round
-    robin; use it when there are many members and the result is written
-    partitioned by member.
-    """
+                  broadcast_limit: int = DEFAULT_HEADER_BROADCAST_LIMIT) -> DataFrame:
+    """Classify every line of every member against that member's header."""
     headers = member_headers(lines, keys, positions)
-    split = split_lines(spread(lines, tuple(keys) if keep_members_whole else ()))
-    return classify_lines(attach_headers(split, headers, keys, broadcast_limit))
+    return classify_lines(attach_headers(split_lines(lines), headers, keys, broadcast_limit))

@@ -7,6 +7,7 @@ The ingest jobs receive their inputs as Parquet tables:
 * ``crash_lines`` - the collision export, one row per physical CSV line
   (``source_file, line_no, line``);
 * ``ingest_manifest`` - members loaded by earlier runs;
+* ``archive_objects`` - stored trip files as bytes (``source_file, content``);
 * ``object_listing`` - the storage listing of the source bucket;
 * ``zip_areas`` - ZIP code to neighbourhood lookup.
 
@@ -33,16 +34,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip archive lines: ``source_file, csv_path, line_no, line``."""
-    return read_table(spark, data_dir, "trip_lines").select(
+    return spread(read_table(spark, data_dir, "trip_lines").select(
         F.col("source_file").cast("string"), F.col("csv_path").cast("string"),
-        F.col("line_no").cast("bigint"), F.col("line").cast("string"))
+        F.col("line_no").cast("bigint"), F.col("line").cast("string")), "source_file", "csv_path", "line_no")
 
 
 def crash_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collision export lines: ``source_file, line_no, line``."""
-    return read_table(spark, data_dir, "crash_lines").select(
+    return spread(read_table(spark, data_dir, "crash_lines").select(
         F.col("source_file").cast("string"), F.col("line_no").cast("bigint"),
-        F.col("line").cast("string"))
+        F.col("line").cast("string")), "source_file", "line_no")
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +65,18 @@ def zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("zip").cast("string"), F.col("neighborhood").cast("string"))
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks.
+def archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trip files as bytes: ``source_file, content``."""
+    return spread(read_table(spark, data_dir, "archive_objects").select(
+        F.col("source_file").cast("string"), "content"), "source_file")
 
-    A large input arrives in many files and row groups, so its scan already
-    has enough tasks and is returned untouched.  A small table stored as one
-    row group would be parsed by a single task; it is redistributed so every
-    core takes a share of the CPU-heavy parsing, keeping each member (``keys``)
-    in one task so that later partitioned writes stay at one file per member.
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a table out to every core if its scan has fewer tasks.
+
+    A large table has enough files and row groups and is returned untouched; a
+    small one may be a single row group, which one task would parse alone.  The
+    keys must tell rows apart, so that no value of theirs fills a task.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)

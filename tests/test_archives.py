@@ -8,7 +8,8 @@ import tempfile
 import zipfile
 
 from riderisk.plans import harmonize, ingest
-from riderisk.sources.archives import archive_lines
+from riderisk.sources import tables
+from riderisk.sources.archives import archive_lines, stored_files
 
 HEADER = "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name," \
          "end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual"
@@ -34,7 +35,7 @@ def test_nested_archive_round_trip(spark):
         f.write(outer)
     with open(os.path.join(folder, "202103-bare.csv"), "wb") as f:
         f.write(text.replace(b"2021-02-03", b"2021-03-03"))
-    lines = archive_lines(spark, folder)
+    lines = archive_lines(stored_files(spark, folder))
     members = {(r["source_file"], r["csv_path"]) for r in lines.collect()}
     assert ("JC-202102-b00.zip", "202102-part-2.csv") in members
     assert ("202103-bare.csv", "202103-bare.csv") in members
@@ -44,3 +45,35 @@ def test_nested_archive_round_trip(spark):
     assert all(t["start_station_name"] == "A, St" and t["start_station_id"] == "1" for t in trips)
     index = {(r["csv_path"]): r["data_rows"] for r in ingest.archive_member_index(lines).collect()}
     assert index == {"202102-part-1.CSV": 2, "202102-part-2.csv": 2, "202103-bare.csv": 2}
+
+
+def test_damaged_files_do_not_stop_the_others(spark, tmp_path):
+    """Made-up archives: sound, damaged inside, broken off, and without lines."""
+    text = (HEADER + "\n" + ROW + "\n\n" + ROW).encode()
+    damaged = bytearray(_zip({"202102-bad.csv": text, "202102-good.csv": text}))
+    damaged[damaged.index(ROW.encode()) + 3] ^= 1
+    files = spark.createDataFrame([
+        ("a.zip", bytes(damaged)), ("b.zip", _zip({"202103.csv": text})[:-30]), ("c.zip", None),
+        ("d.zip", _zip({"in/202104.ZIP": b"no archive", "202105.csv": b"", "in/._x.csv": text})), ("202106.csv", text), ("notes.txt", b"x")],
+        "source_file string, content binary")
+    store = str(tmp_path)
+    ingest.seed_manifest(spark, store, spark.createDataFrame([("202106.csv", "202106.csv", "NYC_202106", 1, None)], ingest.MANIFEST_SCHEMA))
+    broken = {("b.zip", None, None, "failed", None), ("c.zip", None, None, "failed", None),
+              ("a.zip", "202102-bad.csv", "NYC_202102", "failed", None), ("d.zip", "in/202104.ZIP", "NYC_202104", "failed", None),
+              ("d.zip", "202105.csv", "NYC_202105", "failed", None), ("202106.csv", "202106.csv", "NYC_202106", "known", None)}
+    first = {tuple(r) for r in ingest.archive_load_run(files, store).collect()}
+    assert first == broken | {("a.zip", "202102-good.csv", "NYC_202102", "loaded", 2)}
+    again = {tuple(r) for r in ingest.archive_load_run(files, store).collect()}
+    assert again == broken | {("a.zip", "202102-good.csv", "NYC_202102", "known", None)}
+    assert ingest.stored_trips(spark, store).count() == 2
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_archives_hold_the_line_table(spark, sf01):
+    """Every line of a file that is in both tables is the same in both."""
+    held = ingest.run_archive_lines(spark, sf01)
+    lines = tables.trip_lines(spark, sf01)
+    lines = harmonize.eligible_lines(lines).join(tables.archive_objects(spark, sf01).select("source_file"), "source_file", "left_semi")
+    known = held.join(lines.select("source_file").distinct(), "source_file", "left_semi")
+    assert known.count() == lines.count() > 0
+    assert known.exceptAll(lines.select(*known.columns)).isEmpty()

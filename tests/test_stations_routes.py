@@ -11,8 +11,8 @@ import pytest
 
 import brute
 from riderisk.operators.range_join import points_in_boxes
-from riderisk.plans import routes, stations
-from riderisk.plans import inputs
+from riderisk.plans import models, routes, stations
+from riderisk.plans import models, inputs
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +106,18 @@ def test_station_pairs_count(spark, sf01):
     index = stations.run_station_safety_index_unstored(spark, sf01)
     assert pairs.count() >= index.agg({"crash_count": "sum"}).first()[0]
     assert inputs.collisions(spark, sf01).count() > 0
+
+
+def test_successors_and_index_changes(spark):
+    """Made-up stations: one renamed in place, one far away, one still in use."""
+    trips = spark.createDataFrame([("Old", "202001", 40.7, -74.0), ("Old", "202002", 40.7, -74.0), ("New", "202003", 40.701, -74.001),
+                                   ("Far", "202003", 40.8, -74.0), ("Both", "202002", 40.7, -74.0), ("Nowhere", "202003", None, None)],
+                                  "start_station_name string, yyyymm string, start_lat double, start_lng double")
+    found = {tuple(r) for r in stations.station_successors(trips).collect()}
+    assert found == {("Old", "New", "202002", "202003", 2, 1), ("Both", "New", "202002", "202003", 1, 1)}
+    schema = "name string, trip_count long, risk_index double, insurance_tier string"
+    before = spark.createDataFrame([("a", 1, 1.0, "Tier 1"), ("b", 2, 2.0, "Tier 1"), ("gone", 3, 3.0, "Tier 2")], schema)
+    after = spark.createDataFrame([("a", 5, 1.0, "Tier 1"), ("b", 2, 5.0, "Tier 1"), ("new", 1, None, "Tier 1")], schema)
+    changes = {r["name"]: r["index_change"] for r in models.station_index_changes(before, after).collect()}
+    assert changes == {"b": 3.0, "gone": None, "new": None}
+    assert models.station_index_changes(after, after).isEmpty()
