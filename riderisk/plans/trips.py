@@ -157,10 +157,11 @@ def trip_sample_rows(trips: DataFrame, n: int = 100_000, seed: int = DEFAULT_SEE
 
 
 def trip_head_rows(trips: DataFrame, n: int = 1_000_000) -> DataFrame:
-    """The first ``n`` trips in start-time order (NULL times last), then by position."""
-    return (trips.orderBy(F.col("started_at").asc_nulls_last(), *TRIP_KEYS).limit(n)
-            .select(*TRIP_KEYS, "started_at", "start_station_name", "end_station_name",
-                    "start_lat", "end_lat"))
+    """The first ``n`` trips by start time (NULL times last), then by position, in any order."""
+    kept = trips.select(*TRIP_KEYS, "started_at", "start_station_name", "end_station_name", "start_lat", "end_lat")
+    # Microseconds since 1970 are exact in a double; the year 9999 stands for none.
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("started_at"))
+    return sampling.smallest_rows(kept, n, F.coalesce(since.cast("double"), F.lit(2.5e17)), TRIP_KEYS)
 
 
 # ---------------------------------------------------------------- jobs

@@ -11,8 +11,7 @@ import pytest
 
 import brute
 from riderisk.operators.range_join import points_in_boxes
-from riderisk.plans import models, routes, stations
-from riderisk.plans import models, inputs
+from riderisk.plans import inputs, models, routes, stations
 
 
 @pytest.fixture(scope="module")

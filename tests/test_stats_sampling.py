@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.stats import t_two_sided_p
 from riderisk.operators import distributions, sampling
 from riderisk.plans import exposure
+from riderisk.plans import trips as trip_plans
 
 
 @pytest.mark.parametrize("t,dof", [(0.5, 1.0), (3.0, 1.0), (1.0, 2.0), (4.0, 2.0), (0.0, 7.0)])
@@ -108,3 +110,15 @@ def test_exact_quantiles_small_windows(spark):
         vals = a if g == "a" else b
         for p in ps:
             assert math.isclose(got[(g, p)], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_smallest_rows_equal_a_sort(spark):
+    """Made-up trips with ties at the cut-off and without a time."""
+    rows = [("f", "m", i, None if i % 7 == 0 else dt.datetime(2020, 1, 1 + i % 5), "a", "b", 1.0, 2.0) for i in range(100)]
+    trips = spark.createDataFrame(rows, "source_file string, csv_path string, line_no long, started_at timestamp_ntz, "
+                                        "start_station_name string, end_station_name string, start_lat double, end_lat double")
+    order = sorted(rows, key=lambda r: (r[3] is None, r[3] or dt.datetime.min, r[2]))
+    for n in (0, 1, 30, 90, 100, 200):
+        found = trip_plans.trip_head_rows(trips, n)
+        assert {r["line_no"] for r in found.collect()} == {r[2] for r in order[:n]}
+        assert found.count() == min(n, 100)
