@@ -30,6 +30,7 @@ from riderisk.sources import archives, csv_lines, tables
 
 MEMBER_KEYS = harmonize.MEMBER_KEYS
 MANIFEST_SCHEMA = "source_file string, csv_path string, table_name string, row_count bigint, ingested_at timestamp"
+LINES_PER_FILE = 1_000_000
 CATALOG_KINDS = (("zip", ".zip"), ("csv", ".csv"))
 
 
@@ -85,10 +86,10 @@ def trip_master_rebuild(trip_lines: DataFrame, path: str | None = None) -> DataF
     With ``path`` the master is written partitioned by system and month,
     replacing the previous master, and the stored table is returned.
     """
-    master = harmonize.trip_master(trip_lines)
     if path is None:
-        return master
-    (master.hint("rebalance", "system", "yyyymm").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        return harmonize.trip_master(trip_lines)
+    master = harmonize.trip_master(gathered(trip_lines))
+    (master.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("system", "yyyymm").parquet(path))
     stored = master.sparkSession.read.schema(master.schema).parquet(path)  # months stay text
     return stored.select(*harmonize.TRIP_MASTER_COLUMNS)
@@ -115,6 +116,15 @@ def new_members(trip_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return harmonize.eligible_lines(trip_lines).join(recorded, list(MEMBER_KEYS), "left_anti")
 
 
+def gathered(lines: DataFrame) -> DataFrame:
+    """Bring the lines of a member together, so that it is written as one file.
+
+    Every ``LINES_PER_FILE`` lines go to another task, so no member fills one.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(tasks, *MEMBER_KEYS, F.floor(F.col("line_no") / LINES_PER_FILE))
+
+
 def load_members(lines: DataFrame, store: str, run_at, record: bool = True) -> None:
     """Store the data rows and rejected lines of the given members, then record them.
 
@@ -124,13 +134,12 @@ def load_members(lines: DataFrame, store: str, run_at, record: bool = True) -> N
     """
     # Three outputs read the classified lines; keep them once, without the
     # per-member header text and fields that the outputs do not need.
-    classified = (harmonize.classified_trip_lines(lines).drop("header", "header_fields")
+    classified = (harmonize.classified_trip_lines(gathered(lines)).drop("header", "header_fields")
                   .withColumn("member", member_id()).persist(StorageLevel.MEMORY_AND_DISK))
     rows = harmonize.harmonize_trips(classified).withColumn("member", member_id())
-    # Rebalancing gathers a member's rows into few files and splits a very large member.
-    (rows.hint("rebalance", "member").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("system", "yyyymm", "member").parquet(f"{store}/trips"))
-    (rejected_from(classified).withColumn("member", member_id()).hint("rebalance", "member")
+    (rejected_from(classified).withColumn("member", member_id())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("member").parquet(f"{store}/rejected"))
     members = (classified.groupBy(*MEMBER_KEYS, "table_name")
