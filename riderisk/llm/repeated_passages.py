@@ -71,10 +71,10 @@ class Stretches:
         self.windows = runs.every(WINDOW)[start]
 
     def window_hashes(self, chosen: np.ndarray) -> pa.Array:
-        """The hashes of all windows in each chosen stretch, as bytes."""
-        ends = np.append(self.first, len(self.windows)).astype(np.int32) * 8
-        every = pa.Array.from_buffers(pa.binary(), len(self.first), [None, pa.py_buffer(ends), pa.py_buffer(self.windows)])
-        return every.take(pa.array(chosen))
+        """The hashes of all windows in each stretch, NULL for those not chosen."""
+        left = np.append(~chosen, False)
+        ends = pa.array(np.append(self.first, len(self.windows)), pa.int32(), mask=left)
+        return pa.ListArray.from_arrays(ends, pa.array(self.windows.view(np.int64)))
 
 
 def _from_texts(docs: DataFrame, schema: str, rows: Callable[[Stretches, pa.RecordBatch], list]) -> DataFrame:
@@ -95,36 +95,40 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     overlap.
     """
     spark = docs.sparkSession
-    seeds = _from_texts(docs.select("text"), "anchor bigint", lambda s, _: [pa.array(s.anchor.view(np.int64))])
-    repeated = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    known = broadcast_filter(repeated, F.col("anchor"))
+    folder = new_run_dir(spark, "repeated-passages")
 
-    def matched(found: Stretches, piece: pa.RecordBatch) -> list:
-        chosen = np.flatnonzero(may_hold(known.value, found.anchor))
-        owner = pa.array(found.text[chosen])
-        return [piece.column("id").take(owner), piece.column("version").take(owner), pa.array(found.start[chosen]),
-                pa.array(found.anchor[chosen].view(np.int64)), pa.array(found.whole[chosen].view(np.int64)), found.window_hashes(chosen)]
-
-    stored = new_run_dir(spark, "repeated-passages")
-    _from_texts(docs, "id bigint, version bigint, start bigint, anchor bigint, whole bigint, windows binary", matched).write.parquet(stored)
-    stretches = spark.read.parquet(stored)
-    size = (F.length("windows") / 8).cast("bigint")
-    # Stretches that occur as a whole somewhere else.
-    wholes = stretches.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1")
-    complete = (stretches.select("id", "version", "start", size.alias("size"), "anchor", "whole")
-                .join(wholes.select("anchor", "whole"), ["anchor", "whole"], "left_semi"))
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    seeds = _from_texts(docs.select("text"), "anchor bigint, whole bigint",
+                        lambda s, _: [pa.array(s.anchor.view(np.int64)), pa.array(s.whole.view(np.int64))])
+    anchors = stored(seeds.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("differs"))
+                     .where("n > 1").select("anchor", "differs"), "anchors")
+    repeated = broadcast_filter(anchors, F.col("anchor"))
     # Only where an anchor has different neighbours is there anything to follow.
-    differing = stretches.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-    kinds = stretches.join(differing.select("anchor"), "anchor", "left_semi").groupBy("anchor", "whole").agg(
+    differing = broadcast_filter(anchors.where("differs"), F.col("anchor"))
+
+    def matched(found: Stretches, piece: pa.RecordBatch) -> list:
+        chosen = pa.array(np.flatnonzero(may_hold(repeated.value, found.anchor)))
+        owner = pa.array(found.text).take(chosen)
+        return [piece.column("id").take(owner), piece.column("version").take(owner),
+                *(pa.array(own.view(np.int64)).take(chosen) for own in (found.start, found.size, found.whole)),
+                found.window_hashes(may_hold(differing.value, found.anchor)).take(chosen)]
+
+    # The words of a stretch or a window settle its anchor, so equal hashes are enough to meet on.
+    stretches = stored(_from_texts(docs, "id bigint, version bigint, start bigint, size bigint, whole bigint, windows array<bigint>", matched), "stretches")
+    # Stretches that occur as a whole somewhere else.  What is joined is stored first, so that Spark can split frequent keys.
+    wholes = stored(stretches.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"), "wholes")
+    complete = stretches.select("id", "version", "start", "size", "whole").join(wholes, "whole", "left_semi")
+    # Windows that stretches of different extent share; those in a stretch that occurs once are left to decide.
+    kinds = stretches.where("windows IS NOT NULL").groupBy("whole").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "version", "start", "windows")).alias("one"))
-    # Windows that stretches of different extent share; those that occur once are what is left to decide.
-    numbers = F.sequence(F.lit(0).cast("bigint"), (F.length("one.windows") / 8).cast("bigint") - 1)
-    windows = kinds.select("anchor", "n", "one.id", "one.version", "one.start", F.col("one.windows").alias("windows"), F.explode(numbers).alias("i")).select(
-        "anchor", "n", "id", "version", (F.col("start") + F.col("i")).alias("start"),
-        F.substring(F.col("windows"), (F.col("i") * 8 + 1).cast("int"), F.lit(8)).alias("window"))
-    shared = windows.groupBy("anchor", "window").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    partial = windows.where("n = 1").join(shared, ["anchor", "window"], "left_semi").withColumn("size", F.lit(1).cast("bigint"))
-    return (complete.select("id", "version", "start", "size").unionByName(partial.select("id", "version", "start", "size"))
+    windows = stored(kinds.select("n", "one.*"), "kinds").select("n", "id", "version", "start", F.posexplode("windows").alias("i", "window"))
+    shared = stored(windows.groupBy("window").agg(F.count("*").alias("kinds")).where("kinds > 1").select("window"), "windows")
+    partial = (windows.where("n = 1").join(shared, "window", "left_semi")
+               .select("id", "version", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("bigint").alias("size")))
+    return (complete.select("id", "version", "start", "size").unionByName(partial)
             .select("id", "version", "start", (F.col("start") + F.col("size") + WINDOW - 1).alias("end")))
 
 
