@@ -72,9 +72,8 @@ class Stretches:
 
     def window_hashes(self, chosen: np.ndarray) -> pa.Array:
         """The hashes of all windows in each stretch, NULL for those not chosen."""
-        left = np.append(~chosen, False)
-        ends = pa.array(np.append(self.first, len(self.windows)), pa.int32(), mask=left)
-        return pa.ListArray.from_arrays(ends, pa.array(self.windows.view(np.int64)))
+        ends = pa.array(np.append(self.first, len(self.windows)), pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.array(self.windows.view(np.int64)), mask=pa.array(~chosen))
 
 
 def _from_texts(docs: DataFrame, schema: str, rows: Callable[[Stretches, pa.RecordBatch], list]) -> DataFrame:

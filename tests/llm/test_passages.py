@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 from collections import Counter
 
+import pytest
+
 from riderisk.llm import decontaminate, near_duplicates, repeated_passages
 from riderisk.llm.words import folded_words
 
 
-def test_repeated_windows_are_cut(make_docs, mixed_texts):
+def _blocks(count: int) -> list[str]:
+    """Made-up texts with one opening, and passages that break off at any word."""
+    pick = random.Random(3)
+    blocks = [[f"b{i}w{j}" for j in range(pick.randint(20, 70))] for i in range(12)]
+    opening = [f"o{j}" for j in range(90)]
+    return [" ".join(opening + [w for b in pick.sample(blocks, pick.randint(1, 4)) for w in b[:pick.randint(20, 70)]]) for _ in range(count)]
+
+
+@pytest.mark.parametrize("kind", ["mixed", "blocks"])
+def test_repeated_windows_are_cut(make_docs, mixed_texts, kind):
+    mixed_texts = mixed_texts if kind == "mixed" else _blocks(150)
     cut = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(make_docs(mixed_texts, "n_removed")).collect()}
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in mixed_texts]
     seen = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
