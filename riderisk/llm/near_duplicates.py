@@ -166,6 +166,10 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _links(classes: DataFrame) -> DataFrame:
+    return classes.select("id", F.col("component").alias("hub"))
+
+
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of bands that still hold more than one class, with their classes."""
     known = (members.select("id", "band").join(classes, "id", "left")
@@ -199,8 +203,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     copies = signed.join(content.select("content", "first"), "content").select("id", F.col("first").alias("hub")).distinct()
     # First compare each document with one other, which links most of a large group.
     near = members.join(members.groupBy("band").agg(F.min("id").alias("hub")), "band").groupBy("id").agg(F.min("hub").alias("hub"))
-    links = _similar(near.where("id != hub"), known).checkpoint()
-    classes, hubs = components(links), 4
+    classes, hubs = components(_similar(near.where("id != hub"), known)), 4
     while True:
         members = _unsettled(members, classes)
         if members.isEmpty():
@@ -209,13 +212,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         chosen = members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= hubs)
         right = chosen.select("band", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
         pairs = members.join(right, "band").where("id > hub AND component != hub_component").select("id", "hub").distinct()
-        links = links.union(_similar(pairs, known)).checkpoint()
-        classes = components(links)
+        classes = components(_links(classes).union(_similar(pairs, known)))
         members = members.join(chosen.select("id", "band"), ["id", "band"], "left_anti")  # these have met all others
         hubs *= 4
     repeated = copies.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")  # one key with several texts
     if not repeated.isEmpty():
-        classes = components(links.union(copies.select("id", "hub")))
+        classes = components(_links(classes).union(copies.select("id", "hub")))
     return (copies.groupBy("id").agg(F.min("hub").alias("hub")).join(classes.withColumnRenamed("id", "hub"), "hub", "left")
             .select(F.col("id").alias(key), F.coalesce("component", "hub").alias("class_id")))
 
