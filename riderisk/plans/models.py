@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.functions.categories import borough_code
@@ -144,6 +144,52 @@ def liability_watchlist(tiers: DataFrame, top_n: int = 10, injury_cost: int = IN
             .orderBy(F.col("est_liability").desc(), "name").limit(top_n))
 
 
+def crash_volume_fit(index: DataFrame, tolerance: float = 1e-12) -> tuple[float | None, float | None, Column]:
+    """Fit crash_count ~ Poisson(exp(a + b * ln(trip_count))): ``a``, ``b`` and the fitted mean.
+
+    For any b the best a makes the fitted means add up to the collisions, so only
+    b is searched, by Newton steps inside a shrinking bracket; each step is one
+    aggregate over the stations.  Where the likelihood has no highest point, a and
+    b are None and the mean is the limit that it approaches.
+    """
+    x, y = F.ln("trip_count"), F.col("crash_count")
+    s = index.agg(F.sum(y).alias("y"), F.sum(y * x).alias("xy"), F.min(x).alias("low"), F.max(x).alias("high"),
+                  F.min("trip_count").alias("least"), F.max("trip_count").alias("most"), F.avg(y).alias("mean"),
+                  F.min(F.when(y > 0, F.col("trip_count"))).alias("first"), F.max(F.when(y > 0, F.col("trip_count"))).alias("last")).first()
+    if not s["y"]:
+        return None, None, F.lit(0.0)
+    if s["least"] == s["most"]:
+        return math.log(s["mean"]), 0.0, F.lit(float(s["mean"]))
+    if s["first"] == s["last"] and s["first"] in (s["least"], s["most"]):  # all collisions at one end of the volumes
+        at_end = F.col("trip_count") == s["first"]
+        return None, None, F.when(at_end, F.lit(float(index.where(at_end).agg(F.avg(y)).first()[0]))).otherwise(0.0)
+    centre, b, below, above = s["xy"] / s["y"], 0.0, -math.inf, math.inf
+    while True:
+        end = s["high"] if b > 0 else s["low"]  # keeps the weights at 1 or less
+        weight = F.exp(b * (x - end))
+        w = index.agg(F.sum(weight).alias("w"), F.sum(weight * (x - centre)).alias("off"), F.sum(weight * (x - centre) ** 2).alias("square")).first()
+        off = w["off"] / w["w"]
+        below, above = (b, above) if off < 0 else (below, b)
+        step = -off / max(w["square"] / w["w"] - off * off, 1e-9)
+        following = b + max(-8.0, min(8.0, step))
+        if not below < following < above and math.isfinite(below + above):
+            following = (below + above) / 2
+        if abs(off) <= tolerance or following in (b, below, above):
+            a = math.log(s["y"] / w["w"]) - b * end
+            return a, b, F.lit(s["y"] / w["w"]) * weight
+        b = following
+
+
+def station_crash_model(index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Collisions near each station against those that its trips let expect; and the coefficients."""
+    checkpoint_dir(index.sparkSession)
+    counts = index.select("name", "trip_count", "crash_count").checkpoint()
+    a, b, expected = crash_volume_fit(counts)
+    ratio = F.try_divide(F.col("crash_count").cast("double"), F.col("expected_crashes"))
+    return (counts.withColumn("expected_crashes", expected).withColumn("crash_ratio", ratio),
+            index.sparkSession.createDataFrame([(a, b)], "a double, b double"))
+
+
 def high_risk_features(index: DataFrame) -> DataFrame:
     """Classifier inputs per station with a borough; label = risk above the median."""
     with_borough = index.where(F.col("borough").isNotNull())
@@ -284,6 +330,13 @@ def run_liability_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch
 
 
+def run_station_crash_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against expected collisions per station; the coefficients are stored beside the job's tables."""
+    model, coefficients = station_crash_model(stations.run_station_safety_index_unstored(spark, data_dir))
+    coefficients.write.mode("overwrite").parquet(job_dir(spark, "station_crash_model") + "/coefficients")
+    return model
+
+
 def run_high_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_risk_features(_index(spark, data_dir))
 

@@ -102,6 +102,38 @@ def route_graph(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges
 
 
+def station_centrality(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """PageRank of every station over all trips between named stations.
+
+    A trip is a step from its start to its end station; from a station where no
+    trip starts, the next is any station.  Trips are counted per route first, so a
+    round costs one join of the routes with the stations.  Rounds go on until the
+    values change by less than ``tolerance`` in total.
+    """
+    checkpoint_dir(trips.sparkSession)
+    counts = (trips.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+              .groupBy(F.col("start_station_name").alias("source"), F.col("end_station_name").alias("target"))
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    leaving = counts.groupBy("source").agg(F.sum("n").alias("leaving"))
+    shares = counts.join(leaving, "source").select("source", "target", (F.col("n") / F.col("leaving")).alias("share")).checkpoint()
+    names = (counts.select(F.explode(F.array("source", "target")).alias("name")).distinct()
+             .join(leaving.select(F.col("source").alias("name"), F.lit(False).alias("is_end")), "name", "left")
+             .select("name", F.coalesce("is_end", F.lit(True)).alias("is_end")).checkpoint())
+    n = names.count()
+    ranks = names.withColumns({"centrality": F.lit(1.0 / max(n, 1)), "change": F.lit(1.0)})
+    while n:
+        state = ranks.agg(F.sum("change").alias("change"), F.sum(F.when(F.col("is_end"), F.col("centrality"))).alias("ends")).first()
+        if state["change"] < tolerance:
+            break
+        arriving = (shares.join(ranks.select(F.col("name").alias("source"), "centrality"), "source")
+                    .groupBy(F.col("target").alias("name")).agg(F.sum(F.col("centrality") * F.col("share")).alias("arriving")))
+        anywhere = (1 - damping + damping * (state["ends"] or 0.0)) / n
+        value = F.lit(anywhere) + damping * F.coalesce("arriving", F.lit(0.0))
+        ranks = (ranks.join(arriving, "name", "left")
+                 .select("name", "is_end", value.alias("centrality"), F.abs(value - F.col("centrality")).alias("change")).checkpoint())
+    return ranks.select("name", "centrality")
+
+
 def network_summary(routes: DataFrame) -> DataFrame:
     """One-row summary of the route graph; no row without routes."""
     weighted = F.sum(F.when(F.col("risk_ratio").isNotNull(), F.col("risk_ratio") * F.col("volume")))
@@ -182,6 +214,10 @@ def run_route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_route_graph(_route_risk(spark, data_dir), job_dir(spark, "route_risk"))
 
 
+def run_station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_centrality(inputs.nyc_trips(spark, data_dir))
+
+
 def run_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_summary(_route_risk(spark, data_dir))
 

@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -120,3 +121,41 @@ def test_successors_and_index_changes(spark):
     changes = {r["name"]: r["index_change"] for r in models.station_index_changes(before, after).collect()}
     assert changes == {"b": 3.0, "gone": None, "new": None}
     assert models.station_index_changes(after, after).isEmpty()
+
+
+def test_centrality_solves_its_equation(spark):
+    """Made-up trips with a round trip, a repeated route and a station that nobody leaves."""
+    steps = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "a"), ("b", "b"), ("c", "end"), ("a", "end"), (None, "a"), ("d", None)]
+    trips = spark.createDataFrame(steps, "start_station_name string, end_station_name string")
+    names = ["a", "b", "c", "end"]
+    matrix = np.zeros((4, 4))
+    for start, end in steps:
+        if start and end:
+            matrix[names.index(end), names.index(start)] += 1
+    matrix[:, 3] = 1
+    want = np.linalg.solve(np.eye(4) - 0.85 * matrix / matrix.sum(axis=0), np.full(4, 0.15 / 4))
+    got = {r["name"]: r["centrality"] for r in routes.station_centrality(trips).collect()}
+    assert got == pytest.approx(dict(zip(names, want)), rel=1e-9)
+    assert routes.station_centrality(trips.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("counts, want", [
+    ([(1, 0), (10, 3), (100, 4), (5000, 90)], None),
+    ([(2, 9), (10, 3), (100, 1), (100, 0)], None),
+    ([(5, 1), (5, 3)], [2, 2]),  # equal volumes: the mean
+    ([(5, 0), (7, 0)], [0, 0]),
+    ([(5, 0), (7, 0), (9, 2), (9, 4)], [0, 0, 3, 3]),  # collisions at the busiest only: the limit
+])
+def test_crash_model(spark, counts, want):
+    index = spark.createDataFrame([(str(i), *c) for i, c in enumerate(counts)], "name string, trip_count long, crash_count long")
+    found, coefficients = models.station_crash_model(index)
+    rows = found.orderBy("name").collect()
+    expected = [r["expected_crashes"] for r in rows]
+    if want is None:  # the two equations that the highest likelihood solves
+        a, b = coefficients.first()
+        assert expected == pytest.approx([math.exp(a + b * math.log(n)) for n, _ in counts], rel=1e-9)
+        assert sum(expected) == pytest.approx(sum(c for _, c in counts), rel=1e-9)
+        assert sum(e * math.log(n) for e, (n, _) in zip(expected, counts)) == pytest.approx(sum(c * math.log(n) for n, c in counts), rel=1e-9)
+    else:
+        assert expected == want
+    assert [r["crash_ratio"] for r in rows] == [c / e if e else None for e, (_, c) in zip(expected, counts)]
