@@ -5,7 +5,8 @@ what the markup declares, the suffix of the address, and a prior for the host,
 which is smoothed towards the prior of its suffix and that towards the whole
 corpus.  How far each source can be trusted is counted over all documents.  A
 background hypothesis with evenly spread trigrams stands for every language that
-is not known.
+is not known.  Where it wins, a declared language that has too little text to be
+learnt is believed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from riderisk.session import table_path
 BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 1500  # texts that a language's trigrams are learnt from
 EXCERPT = 3000  # characters of each
-LEAST_SHARE = 0.001  # of the documents that must declare a language for it to be learnt
+LEAST_TEXT = 2 * EXCERPT  # characters a language is learnt from; one odd text can't found a language
+LEAST_SHARE = 0.001  # of the documents, which is enough in a corpus too small for that much text
+LANGUAGES_AT_ONCE = 16  # whose trigram tables are read together
 TEXT_WEIGHT = 60.0  # trigrams of one text that count as independent
 PRIOR_WEIGHT = 20.0  # documents that a parent's prior is worth
 LEAST_CONFIDENCE = 0.5
@@ -65,13 +68,15 @@ def learn_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
     """Learn trigram frequencies from texts that declare their language.
 
     A bounded sample is used: ``SAMPLE_PER_LANGUAGE`` texts, chosen by a hash of
-    the text, and ``EXCERPT`` characters from the middle of each.
+    the text, and ``EXCERPT`` characters from the middle of each.  A language needs
+    ``LEAST_TEXT`` characters of its own, however rare it is in the corpus.
     """
     rows = docs.select(docs[declared].alias("language"), docs[text].alias("text")).where(
         F.col("language").isNotNull() & (F.length("text") > 0))
-    counts = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "language").limit(int(1 / LEAST_SHARE)).collect()}
-    languages = tuple(sorted(k for k, n in counts.items() if n >= LEAST_SHARE * sum(counts.values())))
+    sizes = rows.groupBy("language").agg(F.count("*").alias("n"), F.sum(F.least(F.length("text"), F.lit(EXCERPT))).alias("size"))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    languages = tuple(sorted(r["language"] for r in sizes.where((F.col("size") >= LEAST_TEXT) | (F.col("n") >= LEAST_SHARE * total))
+                             .select("language").collect()))
     if not languages:
         return TextModel((), np.zeros((BUCKETS, 0), np.float32))
     middle = F.greatest((F.length("text") - EXCERPT) / 2, F.lit(0)).cast("int") + 1
@@ -86,8 +91,11 @@ def learn_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
 
     found = {r["language"]: np.frombuffer(r["counts"], "<i4") for r in
              sample.select("language", "text").groupBy("language").applyInPandas(count, "language string, counts binary").collect()}
-    counts = np.stack([found[k] for k in languages], axis=1) + 0.05
-    return TextModel(languages, np.log(counts / counts.sum(axis=0) * BUCKETS).astype(np.float32))
+    table = np.empty((BUCKETS, len(languages)), np.float32)
+    for i, language in enumerate(languages):
+        counts = found[language] + 0.05
+        table[:, i] = np.log(counts / counts.sum() * BUCKETS)
+    return TextModel(languages, table)
 
 
 def add_text_evidence(docs: DataFrame, text: str, model: TextModel) -> DataFrame:
@@ -96,13 +104,15 @@ def add_text_evidence(docs: DataFrame, text: str, model: TextModel) -> DataFrame
     It is NULL for texts without letters, empty and NULL ones among them.
     """
     def prepare():
+        tables = [np.ascontiguousarray(model.table[:, i:i + LANGUAGES_AT_ONCE]) for i in range(0, len(model.languages), LANGUAGES_AT_ONCE)]
+
         def work(texts: list[str]) -> list[pa.Array]:
             buckets, sizes = trigrams(texts)
             ends = np.cumsum(sizes)
             rows: list[list[float] | None] = [None] * len(texts)
             some = np.flatnonzero(sizes)
             if len(some) and model.languages:
-                sums = np.add.reduceat(model.table[buckets], (ends - sizes)[some], axis=0, dtype=np.float64)
+                sums = np.concatenate([np.add.reduceat(table[buckets], (ends - sizes)[some], axis=0, dtype=np.float64) for table in tables], axis=1)
                 sums *= np.minimum(1, TEXT_WEIGHT / sizes[some])[:, None]
                 for i, row in zip(some.tolist(), sums.tolist()):
                     rows[i] = row
@@ -113,12 +123,14 @@ def add_text_evidence(docs: DataFrame, text: str, model: TextModel) -> DataFrame
     return add_columns(docs, text, [T.StructField("text_evidence", T.ArrayType(T.DoubleType()))], prepare)
 
 
-def _smoothed(counts: DataFrame, keys: list[str], parent: DataFrame, parent_keys: list[str], n: int) -> DataFrame:
+def _smoothed(counts: DataFrame, keys: list[str], parent: DataFrame, parent_keys: list[str]) -> DataFrame:
     """Language shares for each key, drawn towards the parent's as if by ``PRIOR_WEIGHT`` documents."""
-    own = counts.groupBy(*keys).agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(n)])
-    both = own.join(parent.withColumnRenamed("shares", "above"), parent_keys) if parent_keys else own.crossJoin(parent.withColumnRenamed("shares", "above"))
-    total = sum((F.col(f"n{i}") for i in range(n)), F.lit(PRIOR_WEIGHT))
-    return both.select(*keys, F.array(*[(F.col(f"n{i}") + PRIOR_WEIGHT * F.col("above")[i]) / total for i in range(n)]).alias("shares"))
+    own = (counts.groupBy(*keys, "best").agg(F.sum("n").alias("n")).groupBy(*keys)
+           .agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("own"), F.sum("n").alias("total")))
+    above = parent.withColumnRenamed("shares", "above")
+    both = own.join(above, parent_keys) if parent_keys else own.crossJoin(above)
+    share = lambda x, i: (F.coalesce(F.try_element_at("own", i), F.lit(0)) + PRIOR_WEIGHT * x) / (F.col("total") + PRIOR_WEIGHT)
+    return both.select(*keys, F.transform("above", share).alias("shares"))
 
 
 def identify(docs: DataFrame, text: str = "text", declared: str | None = "lang", host: str | None = None,
@@ -129,7 +141,8 @@ def identify(docs: DataFrame, text: str = "text", declared: str | None = "lang",
     markup declares, the host and the suffix of its address; each may be missing
     as a column or NULL in a row, which then counts as no evidence.  A document is
     accepted if its text has letters and a known language is likelier than
-    ``LEAST_CONFIDENCE``; without letters, or where the background wins, the
+    ``LEAST_CONFIDENCE``.  Where the background is, the declared language is taken
+    if it has too little text to be learnt.  Without letters, and otherwise, the
     language is NULL.  Repeated rows are judged alike.  Input columns with the
     names of new ones are replaced.
     """
@@ -145,38 +158,38 @@ def identify(docs: DataFrame, text: str = "text", declared: str | None = "lang",
             {"language": none, "confidence": F.lit(0.0), "accepted": F.lit(False)})
     scored = add_text_evidence(named, text, model)
     # What the text alone says, counted over all documents by what surrounds them.
-    best = F.array_position(F.col("text_evidence"), F.array_max("text_evidence")) - 1
-    counts = (scored.where(F.array_max("text_evidence") > 0).groupBy("__declared", "__host", "__suffix")
-              .agg(*[F.count(F.when(best == i, 1)).alias(f"n{i}") for i in range(n)])).checkpoint()
-    overall = counts.agg(F.array(*[(F.coalesce(F.sum(f"n{i}"), F.lit(0)) + 1.0) for i in range(n)]).alias("c")).select(
-        F.transform("c", lambda x: x / F.aggregate("c", F.lit(0.0), lambda a, b: a + b)).alias("shares"))
-    by_suffix = _smoothed(counts.fillna("", ["__suffix"]), ["__suffix"], overall, [], n)
-    by_host = _smoothed(counts.fillna("", ["__suffix", "__host"]), ["__suffix", "__host"], by_suffix, ["__suffix"], n)
-    shares = overall.first()["shares"]
+    best = (F.array_position(F.col("text_evidence"), F.array_max("text_evidence")) - 1).cast("int")
+    counts = (scored.where(F.array_max("text_evidence") > 0).groupBy("__declared", "__host", "__suffix", best.alias("best"))
+              .agg(F.count("*").alias("n"))).checkpoint()
+    shares = np.ones(n)
+    for row in counts.groupBy("best").agg(F.sum("n").alias("n")).collect():
+        shares[row["best"]] += row["n"]
+    shares = F.array(*map(F.lit, (shares / shares.sum()).tolist()))
+    by_suffix = _smoothed(counts.fillna("", ["__suffix"]), ["__suffix"], docs.sparkSession.range(1).select(shares.alias("shares")), [])
+    by_host = _smoothed(counts.fillna("", ["__suffix", "__host"]), ["__suffix", "__host"], by_suffix, ["__suffix"])
     # The chance of a declaration given the language: its count by language over the language's.
-    spoken = counts.where(F.col("__declared").isin(*model.languages)).groupBy("__declared").agg(
-        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(n)]).collect()
+    learnt = F.col("__declared").isin(*model.languages)
+    number = {language: i for i, language in enumerate(model.languages)}
     matrix = np.full((n, n), 0.5)
-    for row in spoken:
-        matrix[model.languages.index(row["__declared"])] += [row[f"n{i}"] for i in range(n)]
+    for row in counts.where(learnt).groupBy("__declared", "best").agg(F.sum("n").alias("n")).collect():
+        matrix[number[row["__declared"]], row["best"]] += row["n"]
     matrix = np.log(matrix / matrix.sum(axis=0))
-    numbers = [F.array(*map(F.lit, row.tolist())) for row in matrix]
-    declares = F.array(*[F.lit(0.0)] * n)
-    for language, row in zip(model.languages, numbers):
-        declares = F.when(F.col("__declared") == language, row).otherwise(declares)
+    declares = docs.sparkSession.createDataFrame(list(zip(model.languages, matrix.tolist())), "__declared string, __declares array<double>")
     fused = (scored.withColumn("__suffix", F.coalesce("__suffix", F.lit(""))).withColumn("__host", F.coalesce("__host", F.lit("")))
-             .join(by_host, ["__suffix", "__host"], "left"))
-    prior = F.coalesce(F.col("shares"), F.array(*map(F.lit, shares)))
-    logs = F.transform(F.arrays_zip(F.col("text_evidence").alias("t"), declares.alias("d"), prior.alias("p")),
+             .join(F.broadcast(declares), "__declared", "left").join(by_host, ["__suffix", "__host"], "left"))
+    declared_by = F.coalesce("__declares", F.array_repeat(F.lit(0.0), n))
+    logs = F.transform(F.arrays_zip(F.col("text_evidence").alias("t"), declared_by.alias("d"), F.coalesce("shares", shares).alias("p")),
                        lambda x: x["t"] + x["d"] + F.log(x["p"]))
     fused = fused.withColumn("__logs", logs).withColumn("__most", F.greatest(F.array_max("__logs"), F.lit(UNKNOWN)))
     total = F.aggregate("__logs", F.exp(F.lit(UNKNOWN) - F.col("__most")), lambda a, x: a + F.exp(x - F.col("__most")))
     chosen = F.array(*map(F.lit, model.languages))[F.array_position("__logs", F.array_max("__logs")).cast("int") - 1]
-    confidence = F.coalesce(F.exp(F.array_max("__logs") - F.col("__most")) / total, F.lit(0.0))
+    # A declared language with too little text to be learnt is one that the background stands for.
+    unknown = F.exp(F.lit(UNKNOWN) - F.col("__most")) / total
+    rare = F.col("__logs").isNotNull() & (F.trim("__declared") != "") & ~learnt & (unknown > LEAST_CONFIDENCE)
+    confidence = F.when(rare, unknown).otherwise(F.coalesce(F.exp(F.array_max("__logs") - F.col("__most")) / total, F.lit(0.0)))
     kept = [c for c in named.columns if not c.startswith("__")]
     return (fused.withColumn("confidence", confidence).withColumn("accepted", F.col("confidence") > LEAST_CONFIDENCE)
-            .withColumn("language", F.when(F.col("accepted"), chosen)).select(*kept, *new))
-
+            .withColumn("language", F.when(rare, F.col("__declared")).when(F.col("accepted"), chosen)).select(*kept, *new))
 
 
 def page_evidence(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import random
 import zlib
 
 import numpy as np
@@ -39,6 +40,18 @@ def test_languages(spark, sf01, make_docs):
     assert (row["markup_language"], row["host"], row["suffix"], row["page_text"].split()) == ("fr", "a.example.fr", "fr", ["mot"])
 
 
+def test_rare_languages_are_kept(spark):
+    rng = random.Random(3)
+    # Made-up words in three scripts.
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 8)))
+    words = {k: [word(letters) for _ in range(400)] for k, letters in (("en", "etaoinshrdlu"), ("ru", "оеаинтсрвлкм"), ("el", "αοιετσνηυρπκ"))}
+    said = ["en"] * 12000 + ["ru"] * 9 + ["el"] + [None]
+    rows = [(i, " ".join(rng.choices(words[k or "ru"], k=15 if k == "en" else 250)), k) for i, k in enumerate(said)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: (r["language"], r["accepted"]) for r in language_id.identify(docs).where("doc_id % 1000 = 0 OR doc_id >= 12000").collect()}
+    assert found == {i: (said[i] or "ru", True) for i in found} and len(found) == 23
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings.
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|> <<|", None, "", "a\nb"]
