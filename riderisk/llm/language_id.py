@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from riderisk.llm.batches import add_columns
 from riderisk.session import table_path
 
 BUCKETS = 1 << 16
-SAMPLE_PER_LANGUAGE = 1500  # texts that a language's trigrams are learnt from
+SAMPLE_PER_LANGUAGE = 1500  # different texts, about, that a language's trigrams are learnt from
 EXCERPT = 3000  # characters of each
 LEAST_TEXT = 2 * EXCERPT  # characters a language is learnt from; one odd text can't found a language
 LEAST_SHARE = 0.001  # of the documents, which is enough in a corpus too small for that much text
@@ -67,23 +67,25 @@ def _letters() -> np.ndarray:
 def learn_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
     """Learn trigram frequencies from texts that declare their language.
 
-    A bounded sample is used: ``SAMPLE_PER_LANGUAGE`` texts, chosen by a hash of
-    the text, and ``EXCERPT`` characters from the middle of each.  A language needs
+    A bounded sample is used: ``EXCERPT`` characters from the middle of each text,
+    and of these about ``SAMPLE_PER_LANGUAGE`` different ones, chosen by their hash.
+    Copies count once, so a much repeated text weighs no more than others.  A language needs
     ``LEAST_TEXT`` characters of its own, however rare it is in the corpus.
     """
-    rows = docs.select(docs[declared].alias("language"), docs[text].alias("text")).where(
-        F.col("language").isNotNull() & (F.length("text") > 0))
-    sizes = rows.groupBy("language").agg(F.count("*").alias("n"), F.sum(F.least(F.length("text"), F.lit(EXCERPT))).alias("size"))
+    middle = F.greatest((F.length(docs[text]) - EXCERPT) / 2, F.lit(0)).cast("int") + 1
+    rows = (docs.select(docs[declared].alias("language"), F.substring(docs[text], middle, F.lit(EXCERPT)).alias("text"))
+            .where(F.col("language").isNotNull() & (F.length("text") > 0)).withColumn("hash", F.xxhash64("text")))
+    sizes = rows.groupBy("language").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("size"),
+                                         F.approx_count_distinct("hash").alias("different")).checkpoint()
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    languages = tuple(sorted(r["language"] for r in sizes.where((F.col("size") >= LEAST_TEXT) | (F.col("n") >= LEAST_SHARE * total))
-                             .select("language").collect()))
+    different = {r["language"]: r["different"] for r in
+                 sizes.where((F.col("size") >= LEAST_TEXT) | (F.col("n") >= LEAST_SHARE * total)).collect()}
+    languages = tuple(sorted(different))
     if not languages:
         return TextModel((), np.zeros((BUCKETS, 0), np.float32))
-    middle = F.greatest((F.length("text") - EXCERPT) / 2, F.lit(0)).cast("int") + 1
-    order = Window.partitionBy("language").orderBy("place")
-    sample = (rows.where(F.col("language").isin(*languages))
-              .select("language", F.xxhash64("text").alias("place"), F.substring(F.col("text"), middle, F.lit(EXCERPT)).alias("text"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PER_LANGUAGE))
+    shares = docs.sparkSession.createDataFrame([(k, SAMPLE_PER_LANGUAGE / n) for k, n in different.items()], "language string, share double")
+    place = F.shiftrightunsigned("hash", 11) * 2.0 ** -53  # evenly spread from 0 to 1
+    sample = rows.join(F.broadcast(shares), "language").where(place < F.col("share")).dropDuplicates(["language", "hash"])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         found = np.bincount(trigrams(group["text"].tolist())[0], minlength=BUCKETS)

@@ -52,6 +52,15 @@ def test_rare_languages_are_kept(spark):
     assert found == {i: (said[i] or "ru", True) for i in found} and len(found) == 23
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    # Made-up texts: one comes first by its hash, and often, whichever way it is sampled.
+    texts = spark.range(300).select(F.concat(F.lit("mot "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    first = texts.orderBy(F.xxhash64("text")).first()["text"]
+    docs = texts.union(spark.range(3000).select(F.lit(first))).withColumn("lang", F.lit("fr"))
+    once = language_id.learn_text_model(texts.withColumn("lang", F.lit("fr")), "text", "lang")
+    assert np.array_equal(language_id.learn_text_model(docs, "text", "lang").table, once.table)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings.
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|> <<|", None, "", "a\nb"]
