@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riderisk.llm.batches import pieces
 from riderisk.llm.key_filter import broadcast_filter, may_hold
-from riderisk.llm.words import Sequences, folded_words, mixed, word_hashes
+from riderisk.llm.words import Sequences, folded_units, mixed, word_hashes
 from riderisk.session import checkpoint_dir, new_run_dir, table_path
 
 SHINGLE = 5
@@ -97,7 +97,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                words = [folded_words(text or "") for text in piece.column("text").to_pylist()]
+                words = [folded_units(text or "") for text in piece.column("text").to_pylist()]
                 found = signatures(*regions(words))
                 bands = mixed((found.reshape(-1, BANDS, ROWS) * odd).sum(axis=2, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
@@ -116,7 +116,7 @@ def _regions_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(known.value, batch.column("id").to_numpy())))
             for piece in pieces(batch, "text"):
-                region, counts = regions([folded_words(text or "") for text in piece.column("text").to_pylist()])
+                region, counts = regions([folded_units(text or "") for text in piece.column("text").to_pylist()])
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array([np.sort((region[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(ends - counts, ends)], pa.binary())],
@@ -182,7 +182,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """One row per document: its key and ``class_id``, the smallest key of its class.
 
     Documents are linked if their weighted sequences of five words have a Jaccard
-    similarity of at least 0.8; letter case and ASCII punctuation do not count.
+    similarity of at least 0.8; letter case and ASCII punctuation do not count, and
+    each character of a script written without spaces is a word.
     Texts without words are copies of each other.  Rows that share a key are taken
     as one document, and rows without a key get no class.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,10 @@ from riderisk.llm.batches import pieces
 _FOLDED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 FOLDED_WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 PLAIN_WORD = regex.compile(r"[^\x20\x09-\x0D]+")
+# Thai, Lao, Tibetan, Burmese, Khmer, Tai and Javanese letters, then Chinese and Japanese ones.
+_UNSPACED = re.compile("[\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECD\u0EDC-\u0EDF\u0F00-\u0FFF\u1000-\u109F\u1780-\u17D3\u1950-\u19DF\u1A20-\u1AAF"
+                       "\uA980-\uA9DF\uAA60-\uAA7F\u3005-\u3007\u3041-\u312F\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+                       "\U0001B000-\U0001B16F\U00020000-\U0003FFFF]")
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # a multiplier that has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -26,6 +31,11 @@ def folded_words(text: str) -> list[bytes]:
     return text.encode().translate(_FOLDED).split()
 
 
+def folded_units(text: str) -> list[bytes]:
+    """As ``folded_words``, but each character of a script written without spaces is a word."""
+    return folded_words(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
+
+
 def plain_words(text: str) -> list[bytes]:
     """Words between ASCII white space, unchanged."""
     return text.encode().split()

@@ -60,6 +60,15 @@ def test_near_duplicate_classes(make_docs, mixed_texts):
     assert near_duplicates.near_duplicate_classes(make_docs([])).count() == 0
 
 
+def test_near_copies_without_spaces(make_docs):
+    # Made-up texts in scripts that put no spaces between words.
+    pick = random.Random(5)
+    texts = ["".join(chr(pick.randint(*span)) for _ in range(200)) for span in ((0x4E00, 0x9FFF), (0x0E01, 0x0E2E), (0x3041, 0x3096))]
+    changed = [t[:100] + t[0] + t[101:] for t in texts]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(make_docs(texts + changed)).collect()}
+    assert found == {i: i % 3 for i in range(6)}
+
+
 def test_benchmark_passages(spark, make_docs, mixed_texts):
     items = [(1, " ".join((mixed_texts[10] or "a b c").split()[:14])), (2, "K, l"), (3, None), (4, "..."), (None, "m m m")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
