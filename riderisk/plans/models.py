@@ -243,7 +243,11 @@ def risk_classifier(features: DataFrame, split: DataFrame, trees: int = TREES, s
     # The station table is small: one partition per 100,000 stations keeps
     # each tree-growing pass to a handful of tasks.
     train = train.coalesce(max(1, math.ceil(n_train / 100_000))).cache()
-    model = RandomForestClassifier(numTrees=trees, maxDepth=MAX_TREE_DEPTH, seed=seed,
+    # A bin for each volume lets trees split between any two; with the square
+    # root of the rows as well, no row is left out when the bins are drawn up.
+    volumes = train.select("trip_count").distinct().count()
+    bins = max(2, volumes, math.ceil(math.sqrt(n_train)))
+    model = RandomForestClassifier(numTrees=trees, maxDepth=MAX_TREE_DEPTH, maxBins=bins, seed=seed,
                                    featuresCol="features", labelCol="label").fit(train)
     return (model.transform(test)
             .select("name", "is_high_risk", F.col("prediction").cast("int").alias("prediction"))

@@ -138,3 +138,11 @@ def test_classifier_learns_a_threshold(spark):
     assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
     assert report["accuracy"]["support"] == 20
     assert report["accuracy"]["f1"] == pytest.approx((preds.is_high_risk == preds.prediction).mean())
+
+
+def test_classifier_splits_between_any_two_volumes(spark):
+    # Made-up stations whose risk changes with every fourth trip.
+    rows = [(f"s{i}", i, 1, i // 4 % 2, "test" if i % 4 == 1 else "train") for i in range(400)]
+    table = spark.createDataFrame(rows, "name string, trip_count long, b_code int, is_high_risk int, split string")
+    found = models.risk_classifier(table.drop("split"), table.select("name", "split"), trees=20).collect()
+    assert len(found) == 100 and sum(r["is_high_risk"] == r["prediction"] for r in found) > 90
