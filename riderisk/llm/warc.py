@@ -6,7 +6,9 @@ that refer to it.
 
 The reader checks every member and record.  Where a check fails it looks for the
 next place at which a gzip member or a ``WARC/`` version line begins and is valid,
-goes on from there, and reports the bytes between as a gap.
+goes on from there, and reports the bytes between as a gap.  A damaged member is
+searched in the same way as far as it unpacks; its good records come first, then a
+gap for the rest.
 """
 
 from __future__ import annotations
@@ -98,25 +100,56 @@ def _parse(read: Callable[[int, int], bytes], at: int) -> tuple[dict[str, str],
     return headers, block, start + size + 4
 
 
-def _member(read: Callable[[int, int], bytes], at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at a position, and where it ends."""
+def _member(read: Callable[[int, int], bytes], at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at a position unpacks to, where that ends, and whether it is whole, cut or damaged."""
     unpacker, parts, position = zlib.decompressobj(31), [], at
     try:
         while not unpacker.eof:
             data = read(position, CHUNK)
             if not data:
-                raise Damaged("a member is cut short")
+                return b"".join(parts), position, "cut"
             parts.append(unpacker.decompress(data))
             position += len(data)
-    except zlib.error as error:
-        raise Damaged(str(error)) from error
-    return b"".join(parts), position - len(unpacker.unused_data)
+    except zlib.error:
+        return b"".join(_until_damage(read, at, position)), position, "damaged"
+    return b"".join(parts), position - len(unpacker.unused_data), "whole"
 
 
-def _next_start(read: Callable[[int, int], bytes], at: int) -> int | None:
-    """Where the next member or version line may begin, or None."""
+def _until_damage(read: Callable[[int, int], bytes], at: int, last: int) -> Iterator[bytes]:
+    """Unpack a member again, the chunk that fails byte by byte."""
+    unpacker = zlib.decompressobj(31)
+    for position in range(at, last, CHUNK):
+        yield unpacker.decompress(read(position, CHUNK))
+    try:
+        for byte in read(last, CHUNK):
+            yield unpacker.decompress(bytes([byte]))
+    except zlib.error:
+        return
+
+
+def _records_in(content: bytes, state: str) -> tuple[list[tuple[dict[str, str], bytes]], bool]:
+    """The valid records of a member's content, and whether they are all of it.
+
+    In a damaged member only a digest tells that a block is right.
+    """
+    found, place, complete = [], 0, state == "whole"
+    while 0 <= place < len(content):
+        try:
+            headers, block, end = _parse(lambda start, n: content[start:start + n], place)
+            if state == "damaged" and not headers.get("warc-block-digest", "").lower().startswith("sha1:"):
+                raise Damaged("nothing to check the block by")
+            found.append((headers, block))
+            place = end
+        except Damaged:
+            complete = False
+            place = content.find(VERSION, place + 1)
+    return found, complete
+
+
+def _next_start(read: Callable[[int, int], bytes], at: int, lines_from: int) -> int | None:
+    """Where the next member, or from ``lines_from`` on a version line, may begin, or None."""
     while data := read(at, CHUNK):
-        found = [i for i in (data.find(GZIP), data.find(VERSION)) if i >= 0]
+        found = [i for i in (data.find(GZIP), data.find(VERSION, max(0, lines_from - at))) if i >= 0]
         if found:
             return at + min(found)
         if len(data) <= len(VERSION):
@@ -136,27 +169,31 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
 
     at, gap, size = 0, None, archive.seek(0, 2) or archive.tell()
     while at < size:
-        try:
-            if read(at, 3) == GZIP:
-                content, end = _member(read, at)
-                found, place = [], 0
-                while place < len(content):
-                    headers, block, place = _parse(lambda start, n: content[start:start + n], place)
-                    found.append((headers, block))
-            else:
+        found, complete, state, end = [], False, "damaged", at
+        if read(at, 3) == GZIP:
+            content, end, state = _member(read, at)
+            found, complete = _records_in(content, state)
+        else:
+            try:
                 headers, block, end = _parse(read, at)
-                found = [(headers, block)]
-        except Damaged:
-            gap = at if gap is None else gap
-            later = _next_start(read, at + 1)
-            at = size if later is None else later
-            continue
-        if gap is not None:
+                found, complete, state = [(headers, block)], True, "whole"
+            except Damaged:
+                pass
+        if found and gap is not None:
             yield Record(gap, at - gap, "gap")
             gap = None
         for headers, block in found:
             yield Record(at, end - at, headers.get("warc-type", ""), headers, block)
-        at = end
+        if not complete and gap is None:
+            gap = at
+        if state == "whole":
+            if found and not complete:
+                yield Record(gap, end - gap, "gap")
+                gap = None
+            at = end
+        else:  # version lines in a member that gave records are those records' own
+            later = _next_start(read, at + 1, end if found else at + 1)
+            at = size if later is None else later
     if gap is not None:
         yield Record(gap, size - gap, "gap")
 

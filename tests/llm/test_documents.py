@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import random
 import zlib
@@ -103,6 +104,21 @@ def test_damaged_archives_are_salvaged():
     assert found == ["response", "gap", "response", "gap", "response"]
 
 
+def test_good_records_of_damaged_members_are_kept():
+    rng = random.Random(2)
+    records = [zlib.decompress(warc.build_record("response", f"urn:page:{i}", "u", rng.randbytes(900), 900, "X", None), 31) for i in range(4)]
+
+    def found(data: bytes) -> list[str]:
+        return [r.headers.get("warc-record-id", r.kind)[-2:-1] for r in warc.read_records(io.BytesIO(data))]
+
+    # Deliberately corrupted: a block that differs from its digest, a member cut short, and one with a changed byte.
+    member = gzip.compress(records[0] + records[1].replace(b"HTTP/1.1 200", b"HTTP/1.1 404") + records[2])
+    assert found(member + gzip.compress(records[3])) == ["0", "2", "a", "3"]
+    whole = gzip.compress(b"".join(records))
+    assert found(whole[:-600]) == ["0", "1", "2", "a"]
+    assert found(whole[:-8] + b"12345678" + gzip.compress(records[0])) == ["0", "1", "2", "3", "a", "0"]
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 64))
