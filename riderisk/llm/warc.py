@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,6 +33,7 @@ from riderisk.session import new_run_dir, table_path
 
 ARCHIVE_BYTES = 256 << 20
 CHUNK = 1 << 18
+MOST_HEADER = 1 << 20  # bytes searched for a header's end where no member bounds it
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -73,12 +75,12 @@ def build_record(kind: str, record_id: str, uri: str, payload: bytes, size: int,
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def _parse(read: Callable[[int, int], bytes], at: int) -> tuple[dict[str, str], bytes, int]:
+def _parse(read: Callable[[int, int], bytes], at: int, most_header: float = math.inf) -> tuple[dict[str, str], bytes, int]:
     """The record at a position of uncompressed bytes, and where it ends."""
     head = b""
     while (end := head.find(b"\r\n\r\n")) < 0:
-        more = read(at + len(head), 4096)
-        if not head and not more.startswith(VERSION) or not more or len(head) > 1 << 20:
+        more = read(at + len(head), max(4096, len(head)))
+        if not head and not more.startswith(VERSION) or not more or len(head) > most_header:
             raise Damaged("no record header")
         head += more
     headers = {}
@@ -175,7 +177,7 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
             found, complete = _records_in(content, state)
         else:
             try:
-                headers, block, end = _parse(read, at)
+                headers, block, end = _parse(read, at, MOST_HEADER)
                 found, complete, state = [(headers, block)], True, "whole"
             except Damaged:
                 pass
@@ -306,10 +308,11 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def run_page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and return what the archives then say of each."""
+    """Archive all pages and return what the archives then say of each; fails if one can't be read back."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     records = read_archives(write_archives(pages, new_run_dir(spark, "page-archives")))
     number = lambda column: F.try_element_at(F.split(column, ":"), F.lit(3)).try_cast("bigint")
-    return records.where("kind != 'gap'").select(
+    unreadable = F.raise_error(F.concat(F.lit("unreadable bytes in "), "archive", F.lit(" at "), F.col("offset").cast("string")))
+    return records.where(F.when(F.col("kind") != "gap", True).otherwise(unreadable.cast("boolean"))).select(
         number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"),
         number(F.col("refers_to")).alias("refers_to"))

@@ -119,6 +119,12 @@ def test_good_records_of_damaged_members_are_kept():
     assert found(whole[:-8] + b"12345678" + gzip.compress(records[0])) == ["0", "1", "2", "3", "a", "0"]
 
 
+def test_pages_with_long_addresses_are_read_back(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "data:," + "x" * (3 << 20), "text"), (2, "u", "other")], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r["page_id"] for r in warc.run_page_archives(spark, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 64))
