@@ -178,18 +178,43 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return known.join(split.select("band"), "band", "left_semi").checkpoint()
 
 
+def _numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
+    """Append ``__row``, a number for each different pair of key and text, and tell whether it is just the key.
+
+    The numbers rise with the keys; rows without a key come last.
+    """
+    checkpoint_dir(docs.sparkSession)
+    keyed = docs.withColumn("__row", docs[key].cast("bigint"))
+    if keyed.groupBy("__row").count().where("__row IS NULL OR count > 1").isEmpty():
+        return keyed, True
+    marked = keyed.withColumnRenamed("__row", "__key").withColumn("__version", F.xxhash64(docs[text].cast("string")))
+    order = (marked.select(F.col("__key").alias("__k"), F.col("__version").alias("__v")).distinct()
+             .orderBy(F.asc_nulls_last("__k"), "__v").withColumn("__row", F.monotonically_increasing_id()).checkpoint())
+    return (marked.join(order, F.col("__key").eqNullSafe(F.col("__k")) & (F.col("__version") == F.col("__v")))
+            .select(*docs.columns, "__row").dropDuplicates(["__row"])), False
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and ``class_id``, the smallest key of its class.
 
     Documents are linked if their weighted sequences of five words have a Jaccard
     similarity of at least 0.8; letter case and ASCII punctuation do not count, and
     each character of a script written without spaces is a word.
-    Texts without words are copies of each other.  Rows that share a key are taken
-    as one document, and rows without a key get no class.
+    Texts without words are copies of each other.  Different texts under one key are
+    documents of their own.  Rows without a key are compared too, but not listed.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    texts = docs.select(docs[key].cast("bigint").alias("id"), docs[text].cast("string").alias("text")).where("id IS NOT NULL")
+    rows, is_key = _numbered(docs, key, text)
+    classes = _classes(rows.select(F.col("__row").alias("id"), rows[text].cast("string").alias("text")))
+    if is_key:
+        return classes.select(F.col("id").alias(key), "class_id")
+    names = rows.select(F.col("__row").alias("id"), rows[key].cast("bigint").alias("name")).where("name IS NOT NULL")
+    first = names.select(F.col("id").alias("class_id"), F.col("name").alias("first"))
+    return classes.join(names, "id").join(first, "class_id").select(F.col("name").alias(key), F.col("first").alias("class_id"))
+
+
+def _classes(texts: DataFrame) -> DataFrame:
+    """``id`` and ``class_id``, the smallest id of its class, for texts with an id each."""
+    spark = texts.sparkSession
     stored = new_run_dir(spark, "signatures")
     _signed(texts).write.parquet(stored)
     signed = spark.read.parquet(stored)
@@ -201,7 +226,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     features = new_run_dir(spark, "near-duplicate-regions")
     _regions_of(texts, members.select("id").distinct()).write.parquet(features)
     known = spark.read.parquet(features)
-    copies = signed.join(content.select("content", "first"), "content").select("id", F.col("first").alias("hub")).distinct()
+    copies = signed.join(content.select("content", "first"), "content").select("id", F.col("first").alias("hub"))
     # First compare each document with one other, which links most of a large group.
     near = members.join(members.groupBy("band").agg(F.min("id").alias("hub")), "band").groupBy("id").agg(F.min("hub").alias("hub"))
     classes, hubs = components(_similar(near.where("id != hub"), known)), 4
@@ -216,18 +241,16 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         classes = components(_links(classes).union(_similar(pairs, known)))
         members = members.join(chosen.select("id", "band"), ["id", "band"], "left_anti")  # these have met all others
         hubs *= 4
-    repeated = copies.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")  # one key with several texts
-    if not repeated.isEmpty():
-        classes = components(_links(classes).union(copies.select("id", "hub")))
-    return (copies.groupBy("id").agg(F.min("hub").alias("hub")).join(classes.withColumnRenamed("id", "hub"), "hub", "left")
-            .select(F.col("id").alias(key), F.coalesce("component", "hub").alias("class_id")))
+    return (copies.join(classes.withColumnRenamed("id", "hub"), "hub", "left")
+            .select("id", F.coalesce("component", "hub").alias("class_id")))
 
 
 def keep_one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that have the smallest key of their class, and all without a key."""
-    classes = near_duplicate_classes(docs, key, text)
-    first = classes.where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns).union(docs.where(docs[key].isNull()))
+    """One document of each class: that with the smallest key, or any if none has a key."""
+    rows, _ = _numbered(docs, key, text)
+    classes = _classes(rows.select(F.col("__row").alias("id"), rows[text].cast("string").alias("text")))
+    first = classes.where("id = class_id").select(F.col("id").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,17 @@ def test_near_copies_without_spaces(make_docs):
     assert found == {i: i % 3 for i in range(6)}
 
 
+def test_only_similarity_decides_what_is_dropped(spark):
+    # Made-up texts under repeated and missing keys.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, one), (5, two), (5, two), (7, two + " end"), (None, three), (None, three + " end"), (None, one), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.keep_one_of_each_class(docs).collect()]
+    assert len(kept) == 4 and {(5, one), (5, two), (9, None)} < set(kept)
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r["doc_id"], r["class_id"]) for r in found) == [(5, 5), (5, 5), (7, 5), (9, 9)]
+
+
 def test_benchmark_passages(spark, make_docs, mixed_texts):
     items = [(1, " ".join((mixed_texts[10] or "a b c").split()[:14])), (2, "K, l"), (3, None), (4, "..."), (None, "m m m")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
