@@ -128,7 +128,7 @@ def decode_block(block: bytes, model: Model, start: int = 0) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> WordCache:
+def word_ids(tokenizer_file: str) -> WordCache:
     """Ids of words by the vocabulary of a byte-level BPE in the tokenizer library's format.
 
     Its ids are in the order of its merges.  The vocabulary writes each byte as a
@@ -151,7 +151,7 @@ def tokenize(docs: DataFrame, text: str, tokenizer_file: str, end_id: int, integ
     width = len(end)
 
     def prepare():
-        cache = _word_ids(tokenizer_file)
+        cache = word_ids(tokenizer_file)
 
         def work(texts: list[str]) -> list[pa.Array]:
             ids, ends = cache.ids(*split_words(texts))
