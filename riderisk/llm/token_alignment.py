@@ -34,9 +34,9 @@ from riderisk.llm.byte_bpe import WordCache, split_words
 from riderisk.llm.token_store import word_ids
 from riderisk.session import new_run_dir, table_path
 
-PIECE_BYTES = 8 << 20  # of text aligned at a time
+PIECE_BYTES = 2 << 20  # of text aligned at a time
 MOST_SENT = 1_000_000  # different links sent to every task; with more, the links are joined by shuffling
-CACHED_STRETCHES = 300_000
+CACHED_WORDS = 200_000
 
 # From a blank to the next that follows a character other than white space.
 _STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
@@ -47,7 +47,7 @@ class Vocabulary:
     """Token ids of stretches, and the length and the decimal text of every id."""
 
     def __init__(self, encode, tokens: list[bytes]):
-        self.ids = WordCache(encode, CACHED_STRETCHES)
+        self.ids = WordCache(encode, CACHED_WORDS)
         self.length = pa.array([len(token) for token in tokens], pa.int32())
         self.name = pa.array(map(str, range(len(tokens))), pa.string())
 
@@ -58,8 +58,8 @@ class Vocabulary:
 
 @lru_cache(maxsize=1)
 def byte_vocabulary(tokenizer_file: str) -> Vocabulary:
-    cache = word_ids(tokenizer_file)
-    ranks = cache.encode.ranks
+    merger = word_ids(tokenizer_file).encode
+    cache, ranks = WordCache(merger, CACHED_WORDS), merger.ranks
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, number in ranks.items():
         tokens[number] = token
