@@ -27,7 +27,8 @@ def _us_timestamp(text: Column) -> Column:
     """Build the wall clock from its numbers, whatever the session's time zone."""
     parts = F.split(text, "[/ :]")
     month, day, year, hour, minute, second = (F.coalesce(F.get(parts, F.lit(i)), F.lit("0")).try_cast("int") for i in range(6))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    # A second 60 would otherwise become the next minute.
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.when(second < 60, second))
 
 
 def parse_trip_timestamp(text: Column) -> Column:

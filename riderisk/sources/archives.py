@@ -35,7 +35,7 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFE
 Record = tuple[str | None, int | None, str | None, str | None]
 
 
-def _member_records(path: str, stream) -> Iterator[Record]:
+def member_records(path: str, stream) -> Iterator[Record]:
     number = 0
     for number, line in enumerate(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n"), start=1):
         yield path, number, line[:-2] if line.endswith("\r\n") else line.removesuffix("\n"), None
@@ -68,14 +68,14 @@ def _archive_records(content: bytes, path: str | None) -> Iterator[Record]:
         if ending == ".zip":
             yield from _archive_records(inner, name)
         else:
-            yield from _member_records(name, archive.open(entry))
+            yield from member_records(name, archive.open(entry))
 
 
 def _file_records(name: str, content: bytes) -> Iterator[Record]:
     if name.lower().endswith(".zip"):
         return _archive_records(content, None)
     if name.lower().endswith(".csv"):
-        return _member_records(name, io.BytesIO(content))
+        return member_records(name, io.BytesIO(content))
     return iter(())
 
 
