@@ -124,6 +124,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Mapping[str, S
             needed.setdefault(g, set()).update({lo, hi})
             plan.append((g, p, lo, hi, pos - lo))
     stats = order_statistics(values, {g: sorted(r) for g, r in needed.items()}, buckets, max_rows)
+    values.unpersist()
     rows = [(g, float(p), stats[(g, lo)] + (stats[(g, hi)] - stats[(g, lo)]) * frac)
             for g, p, lo, hi, frac in plan]
     return spark.createDataFrame(rows, f"{group} string, p double, q double").orderBy(group, "p")

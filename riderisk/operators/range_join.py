@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +43,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
 
     ``points`` carries columns ``lat`` and ``lng``; ``boxes`` carries the four
     ``bounds`` columns.  The result has all columns of both sides (names must
-    not clash).  Boxes with a NULL bound match nothing.
+    not clash).  Boxes with a NULL bound match nothing.  The boxes are read more
+    than once, so pass them as a stored table if they are dear to derive.
     """
     min_lat, max_lat, min_lng, max_lng = (F.col(b) for b in bounds)
     p_lat, p_lng = F.col(lat), F.col(lng)
@@ -53,8 +53,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str, lng: str,
     rows = (_cell(max_lat, cell_deg) - _cell(min_lat, cell_deg) + 1)
     cols = (_cell(max_lng, cell_deg) - _cell(min_lng, cell_deg) + 1)
     sized = (boxes.where(valid & (min_lat <= max_lat) & (min_lng <= max_lng))
-             .withColumn("_ncells", rows * cols)
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .withColumn("_ncells", rows * cols))
 
     small_boxes = sized.where(F.col("_ncells") <= max_cells)
     large_boxes = sized.where(F.col("_ncells") > max_cells).drop("_ncells")

@@ -10,6 +10,7 @@ Storage layout under a store folder::
     manifest/                                                   one row per loaded member
     trip_master/system=.../yyyymm=.../                          rebuilt master
     collisions_raw/, collisions/, collision_rejects/            collision tables
+    collision_load/                                             rows loaded and dropped by the last load
 
 Loading is idempotent per member: member rows are written with dynamic
 partition overwrite into their own ``member=<id>`` partition, and the manifest
@@ -20,6 +21,8 @@ and overwrites its partition, so no row is ever stored twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from riderisk.plans import harmonize
 from riderisk.session import job_dir, new_run_dir, path_exists
 from riderisk.sources import archives, csv_lines, tables
 
+LOG = logging.getLogger(__name__)
 MEMBER_KEYS = harmonize.MEMBER_KEYS
 MANIFEST_SCHEMA = "source_file string, csv_path string, table_name string, row_count bigint, ingested_at timestamp"
 LINES_PER_FILE = 1_000_000
@@ -275,7 +279,7 @@ def collision_ingest(crash_lines: DataFrame, store: str) -> tuple[DataFrame, int
     """Store raw and cleaned collision tables and quarantine malformed lines.
 
     Returns the stored cleaned table and the number of rows dropped for
-    missing coordinates.
+    missing coordinates, which is also logged and stored as ``collision_load``.
     """
     spark = crash_lines.sparkSession
     raw = raw_collision_table(crash_lines)
@@ -290,7 +294,11 @@ def collision_ingest(crash_lines: DataFrame, store: str) -> tuple[DataFrame, int
     cleaned = stored_records.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     cleaned.write.mode("overwrite").parquet(f"{store}/collisions")
     stored = spark.read.parquet(f"{store}/collisions")
-    dropped = stored_records.count() - stored.count()
+    loaded = stored.count()
+    dropped = stored_records.count() - loaded
+    LOG.info("collisions: %d rows loaded, %d dropped without coordinates", loaded, dropped)
+    (spark.createDataFrame([(loaded, dropped)], "loaded bigint, dropped bigint").coalesce(1)
+     .write.mode("overwrite").parquet(f"{store}/collision_load"))
     return stored.select(*harmonize.COLLISION_COLUMNS), dropped
 
 

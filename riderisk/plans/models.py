@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -24,7 +23,7 @@ from riderisk.operators.quantiles import order_statistics
 from riderisk.operators.sampling import key_uniform
 from riderisk.plans import routes as route_plans
 from riderisk.plans import inputs, stations
-from riderisk.session import checkpoint_dir, job_dir
+from riderisk.session import checkpoint_dir, job_dir, stored
 
 INJURY_COST = 35000
 DEATH_COST = 500000
@@ -82,7 +81,9 @@ def station_clusters(features: DataFrame, k: int = CLUSTERS, restarts: int = RES
     best = min(fits, key=lambda f: (f[0], f[1]))
     best = (best[0], best[2])
     assigned = best[1].transform(vectors).select("name", "z_trips", "z_risk", F.col("cluster").cast("int"))
-    return lloyd_refine(assigned).select("name", "cluster")
+    refined = lloyd_refine(assigned).select("name", "cluster")
+    vectors.unpersist()
+    return refined
 
 
 def lloyd_refine(assigned: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def train_test_split(features: DataFrame, test_share: float = TEST_SHARE, seed:
     distributed rank selection, so no task ranks the whole table.
     """
     draw = key_uniform(["name"], seed)
-    drawn = features.select("name", draw.alias("_u")).persist(StorageLevel.MEMORY_AND_DISK)
+    drawn = stored(features.select("name", draw.alias("_u")))
     n = drawn.count()
     n_test = math.ceil(test_share * n)
     if n_test == 0:
@@ -249,6 +250,7 @@ def risk_classifier(features: DataFrame, split: DataFrame, trees: int = TREES, s
     bins = max(2, volumes, math.ceil(math.sqrt(n_train)))
     model = RandomForestClassifier(numTrees=trees, maxDepth=MAX_TREE_DEPTH, maxBins=bins, seed=seed,
                                    featuresCol="features", labelCol="label").fit(train)
+    train.unpersist()
     return (model.transform(test)
             .select("name", "is_high_risk", F.col("prediction").cast("int").alias("prediction"))
             .orderBy("name"))
@@ -293,7 +295,7 @@ def classification_report(predictions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stations.run_station_safety_index_unstored(spark, data_dir).cache()
+    return stored(stations.run_station_safety_index_unstored(spark, data_dir))
 
 
 def run_station_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,17 +320,17 @@ def run_station_index_changes(spark: SparkSession, data_dir: str, cutoff: str =
     folder = job_dir(spark, "station_index_changes")
     runs = {"before": (trips.where(F.col("started_at") < F.lit(cutoff).cast("timestamp_ntz")),
                        crashes.where(F.col("crash_date") < F.lit(cutoff).cast("date"))), "after": (trips, crashes)}
-    stored = []
+    tiers = []
     for name, (some_trips, some_crashes) in runs.items():
         index = stations.store_station_index(stations.station_safety_index(some_trips, some_crashes), f"{folder}/{name}/index")
         _tiers(index).write.mode("overwrite").parquet(f"{folder}/{name}/tiers")
-        stored.append(spark.read.parquet(f"{folder}/{name}/tiers"))
-    return station_index_changes(*stored)
+        tiers.append(spark.read.parquet(f"{folder}/{name}/tiers"))
+    return station_index_changes(*tiers)
 
 
 def run_liability_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist, also written as an ordered CSV report."""
-    watch = liability_watchlist(_tiers(_index(spark, data_dir))).cache()
+    watch = stored(liability_watchlist(_tiers(_index(spark, data_dir)))).orderBy(F.col("est_liability").desc(), "name")
     folder = job_dir(spark, "liability_watchlist")
     route_plans.write_report_csv(watch, f"{folder}/watchlist_csv", [F.col("est_liability").desc(), "name"])
     return watch
@@ -350,7 +352,7 @@ def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = high_risk_features(_index(spark, data_dir)).cache()
+    feats = stored(high_risk_features(_index(spark, data_dir)))
     return risk_classifier(feats, train_test_split(feats))
 
 

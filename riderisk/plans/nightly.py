@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.plans import harmonize, models, routes, stations
-from riderisk.session import checkpoint_dir, job_dir
+from riderisk.session import checkpoint_dir, job_dir, stored
 from riderisk.sources import tables
 
 LOG = logging.getLogger(__name__)
@@ -34,9 +34,9 @@ def risk_analysis(trips: DataFrame, collisions: DataFrame, folder: str) -> DataF
                                          f"{folder}/station_safety_index")
     if index.isEmpty():
         return models.liability_watchlist(models.risk_tiers(index, index.select("name", F.lit(0).alias("cluster"))))
-    tiers = models.risk_tiers(index, models.station_clusters(models.station_feature_scaling(index))).cache()
+    tiers = models.risk_tiers(index, models.station_clusters(models.station_feature_scaling(index)))
 
-    features = models.high_risk_features(index).cache()
+    features = stored(models.high_risk_features(index))
     predictions = models.risk_classifier(features, models.train_test_split(features))
     if not predictions.isEmpty():
         report = models.classification_report(predictions)
@@ -47,7 +47,7 @@ def risk_analysis(trips: DataFrame, collisions: DataFrame, folder: str) -> DataF
     else:
         LOG.info("classifier skipped: fewer than two risk classes")
 
-    watch = models.liability_watchlist(tiers).cache()
+    watch = stored(models.liability_watchlist(tiers)).orderBy(F.col("est_liability").desc(), "name")
     routes.write_report_csv(watch, f"{folder}/watchlist_csv", [F.col("est_liability").desc(), "name"])
 
     stored_routes = routes.store_route_graph(routes.route_risk(trips, collisions), folder)

@@ -12,14 +12,13 @@ joined back so that routes without collisions keep a zero.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.functions.geo import degree_distance, inside_geofence
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import inputs
-from riderisk.session import checkpoint_dir, job_dir
+from riderisk.session import checkpoint_dir, job_dir, stored
 
 TOP_ROUTES = 500
 ROUTE_COLUMNS = ("source", "target", "volume", "s_lat", "s_lng", "e_lat", "e_lng", "min_lat", "max_lat",
@@ -72,12 +71,10 @@ def route_risk(trips: DataFrame, collisions: DataFrame, top_n: int = TOP_ROUTES,
     """Busy routes with the collisions inside their boxes and a risk ratio."""
     # Volumes and coordinate means both read the trips; keep the six columns
     # they need instead of deriving the trips twice.
-    trips = (trips.select("start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat", "end_lng")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    trips = stored(trips.select("start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat", "end_lng"))
     routes = top_routes(trips, top_n, min_volume)
     coords = route_coordinates(trips, routes)
-    boxed = (route_bounds(routes.join(coords, ["source", "target"], "inner"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    boxed = stored(route_bounds(routes.join(coords, ["source", "target"], "inner")))
     # Collisions at one place lie in the same boxes: count them before the join.
     checkpoint_dir(trips.sparkSession)
     points = (collisions.where(F.col("collision_id").isNotNull())
@@ -154,11 +151,6 @@ def top_risky_routes(routes: DataFrame, top_n: int = 25) -> DataFrame:
     return ranked.select("rank", *ROUTE_COLUMNS).orderBy("rank")
 
 
-def display_rounding(report: DataFrame) -> DataFrame:
-    """Round risk to 2 places and distance to 4, half to even, for display."""
-    return report.withColumn("risk_ratio", F.bround("risk_ratio", 2)).withColumn("dist_deg", F.bround("dist_deg", 4))
-
-
 def route_map_layer(routes: DataFrame, cap_quantile: float = 0.95) -> DataFrame:
     """Geofenced route segments with their risk capped at a quantile."""
     inside = routes.where(inside_geofence(F.col("s_lat"), F.col("s_lng"))
@@ -192,11 +184,11 @@ def store_route_graph(routes: DataFrame, folder: str) -> DataFrame:
     """Store the route table and its graph; return the stored route table."""
     spark = routes.sparkSession
     routes.write.mode("overwrite").parquet(f"{folder}/route_risk")
-    stored = spark.read.parquet(f"{folder}/route_risk")
-    vertices, edges = route_graph(stored)
+    routes = spark.read.parquet(f"{folder}/route_risk")
+    vertices, edges = route_graph(routes)
     vertices.write.mode("overwrite").parquet(f"{folder}/route_vertices")
     edges.write.mode("overwrite").parquet(f"{folder}/route_edges")
-    return stored
+    return routes
 
 
 # ---------------------------------------------------------------- jobs
@@ -224,7 +216,7 @@ def run_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_risky_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 riskiest routes, also written as the report CSV."""
-    report = top_risky_routes(_route_risk(spark, data_dir)).cache()
+    report = stored(top_risky_routes(_route_risk(spark, data_dir))).orderBy("rank")
     folder = job_dir(spark, "top_risky_routes")
     write_report_csv(report, f"{folder}/top_risky_routes_csv", ["rank"])
     return report

@@ -18,13 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import harmonize, inputs
-from riderisk.session import checkpoint_dir, job_dir
+from riderisk.session import checkpoint_dir, job_dir, stored
 from riderisk.sources import tables
 
 STATION_RADIUS_DEG = 0.0015
@@ -89,7 +88,7 @@ def risk_index(injuries, deaths, trip_count):
 def station_safety_index(trips: DataFrame, collisions: DataFrame,
                          radius_deg: float = STATION_RADIUS_DEG, keys: Sequence[str] = ()) -> DataFrame:
     """Per start station: trips, nearby collisions, injuries, deaths and risk index."""
-    stations = station_stats(trips, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    stations = stored(station_stats(trips, keys))
     pairs = station_crash_pairs(stations, collisions, radius_deg, keys)
     crash_stats = station_crash_stats(pairs, keys)
     joined = stations.join(crash_stats, [*keys, "name"], "left")
@@ -137,7 +136,7 @@ def store_station_index(index: DataFrame, path: str) -> DataFrame:
 
 def run_station_crash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collision-to-station matches over all main-system trips and collisions."""
-    stations = station_stats(inputs.nyc_trips(spark, data_dir))
+    stations = stored(station_stats(inputs.nyc_trips(spark, data_dir)))
     return station_crash_pairs(stations, inputs.collisions(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume.  Wall-clock timestamps are never shifted, so the
 # session zone is pinned to UTC; ANSI mode keeps bad casts loud, and every
@@ -93,6 +93,18 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a run folder of their own and read them back.
+
+    For what several later steps read: unlike a cached table it outlives lost
+    executors and takes no memory once the result has been used.
+    """
+    spark = rows.sparkSession
+    folder = new_run_dir(spark, "steps")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be inspected with ``os``."""
     if path.startswith("file:"):

@@ -22,6 +22,14 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def nothing_stays_cached(request):
+    """Every job has to release the tables that it cached."""
+    yield
+    if "spark" in request.fixturenames:
+        assert not request.getfixturevalue("spark").sparkContext._jsc.getPersistentRDDs()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

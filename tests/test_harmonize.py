@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from riderisk.functions.timeparse import parse_trip_timestamp
 from riderisk.plans import harmonize
 from riderisk.sources import tables
 
@@ -71,3 +74,9 @@ def test_small_odd_member(spark):
     assert trip["start_station_name"] == "A, B" and trip["end_lat"] is None
     assert str(trip["started_at"]) == "2014-09-01 00:00:25" and str(trip["ended_at"]) == "2015-01-02 00:01:00"
     assert trip["system"] == "NYC" and trip["yyyymm"] == "201409"
+
+
+def test_second_sixty_is_no_time(spark):
+    texts = ["6/1/2015 10:15:60", "2015-06-01 10:15:60", "6/1/2015 10:15:59", "6/1/2015 10:15"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_trip_timestamp(F.col("t")).alias("t")).collect()
+    assert [r["t"] for r in rows] == [None, None, datetime(2015, 6, 1, 10, 15, 59), datetime(2015, 6, 1, 10, 15)]

@@ -10,6 +10,7 @@ import pytest
 
 import brute
 from riderisk.plans import ingest, models, stations
+from riderisk.session import stored
 from riderisk.sources import tables
 from riderisk.streaming.trip_stream import run_trip_stream
 
@@ -91,7 +92,7 @@ def test_collision_ingest_drops_missing_coordinates(spark, sf01):
 
 @pytest.fixture(scope="module")
 def index(spark, sf01):
-    return stations.run_station_safety_index_unstored(spark, sf01).cache()
+    return stored(stations.run_station_safety_index_unstored(spark, sf01))
 
 
 def test_clusters_laws(spark, index):
@@ -146,3 +147,11 @@ def test_classifier_splits_between_any_two_volumes(spark):
     table = spark.createDataFrame(rows, "name string, trip_count long, b_code int, is_high_risk int, split string")
     found = models.risk_classifier(table.drop("split"), table.select("name", "split"), trees=20).collect()
     assert len(found) == 100 and sum(r["is_high_risk"] == r["prediction"] for r in found) > 90
+
+
+def test_collision_load_stores_the_dropped_count(spark, sf001, tmp_path):
+    lines = tables.crash_lines(spark, sf001)
+    cleaned, dropped = ingest.collision_ingest(lines, str(tmp_path))
+    report = ingest.collision_load_report(lines).toPandas()
+    assert dropped == report.no_coordinates.sum() > 0
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/collision_load").collect()] == [(cleaned.count(), dropped)]

@@ -87,6 +87,14 @@ def test_hexbin_matches_python(spark):
     assert got == want
 
 
+def test_hexbin_of_points_on_one_line(spark):
+    df = spark.createDataFrame([(2.0, float(i % 5)) for i in range(20)] + [(2.0, None)], "x double, y double")
+    got = distributions.hexbin_counts(df, "x", "y").collect()
+    assert {r["cx"] for r in got} == {2.0} and sum(r["pickups"] for r in got) == 20 and len(got) == 5
+    one = distributions.hexbin_counts(df.where("y = 3"), "x", "y").collect()
+    assert [tuple(r) for r in one] == [(2.0, 3.0, 4)]
+
+
 def test_histogram_edges_and_empty_bins(spark):
     df = spark.createDataFrame([(1.5,), (2.0,), (59.0,), (59.0,)], "m double")
     got = distributions.equal_width_histogram(df, "m", 60).collect()
