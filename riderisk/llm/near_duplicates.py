@@ -7,10 +7,12 @@ belongs to one coordinate of the signature, and each coordinate keeps the earlie
 Long documents need only a few darts from each region, so a signature costs little
 more than reading the text.
 
-Signatures are cut into bands.  Documents that share a band are compared exactly,
-first with one member of the band and then, while a band still has documents that
-nothing links, with more; a group whose members are linked needs no more pairs.
-Linked documents form a class.
+Signatures are cut into bands.  Documents that share a band meet: each first with
+the likeliest of its bands' first members and then, while a band still has documents
+that nothing links, with more; a group whose members are linked needs no more pairs.
+Four bits of every coordinate travel with the documents, so that only pairs whose
+signatures allow the least similarity leave the join.  These are compared exactly,
+and linked documents form a class.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.llm.batches import pieces
@@ -32,6 +34,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at the least similarity shares a band with a chance of 0.9999
 COORDINATES = BANDS * ROWS
+# Of a pair at the least similarity, 22.5 of the coordinates' four bits differ on average; more than 40 with a chance of 0.0001.
+MOST_DIFFERENT = 40
 DARTS = COORDINATES * (np.log(COORDINATES) + 5)  # expected for a document; a coordinate stays empty in one of 150
 
 
@@ -90,8 +94,26 @@ def signatures(region: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return result
 
 
+def _sketches(found: np.ndarray) -> np.ndarray:
+    """Four bits of every coordinate, sixteen coordinates to a number."""
+    bits = np.zeros((len(found), -(-COORDINATES // 16), 16), np.uint64)
+    bits.reshape(len(found), -1)[:, :COORDINATES] = found >> np.uint64(60)
+    return (bits << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _different(one: str, two: str) -> Column:
+    """How many coordinates differ between two sketches."""
+    total = F.lit(0)
+    for i in range(-(-COORDINATES // 16)):
+        bits = F.col(one)[i].bitwiseXOR(F.col(two)[i])
+        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        either = either.bitwiseOR(F.shiftrightunsigned(either, 2))
+        total = total + F.bit_count(either.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def _signed(docs: DataFrame) -> DataFrame:
-    """``id``, ``content`` (equal for equal words), and the hashes of the bands."""
+    """``id``, ``content`` (equal for equal words), the hashes of the bands, and the sketch."""
     odd = np.cumprod(np.full(ROWS, np.uint64(0x9E3779B97F4A7C15)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +124,11 @@ def _signed(docs: DataFrame) -> DataFrame:
                 bands = mixed((found.reshape(-1, BANDS, ROWS) * odd).sum(axis=2, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array([xxhash.xxh3_128_digest(b" ".join(w)) for w in words], pa.binary()),
-                     pa.array([row if w else None for row, w in zip(bands.view(np.int64), words)], pa.list_(pa.int64()))],
-                    ["id", "content", "bands"])
+                     pa.array([row if w else None for row, w in zip(bands.view(np.int64), words)], pa.list_(pa.int64())),
+                     pa.array(list(_sketches(found)), pa.list_(pa.int64()))],
+                    ["id", "content", "bands", "sketch"])
 
-    return docs.mapInArrow(run, "id bigint, content binary, bands array<bigint>")
+    return docs.mapInArrow(run, "id bigint, content binary, bands array<bigint>, sketch array<bigint>")
 
 
 def _regions_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -172,8 +195,8 @@ def _links(classes: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of bands that still hold more than one class, with their classes."""
-    known = (members.select("id", "band").join(classes, "id", "left")
-             .select("id", "band", F.coalesce("component", "id").alias("component")))
+    known = (members.select("id", "band", "sketch").join(classes, "id", "left")
+             .select("id", "band", "sketch", F.coalesce("component", "id").alias("component")))
     split = known.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return known.join(split.select("band"), "band", "left_semi").checkpoint()
 
@@ -219,25 +242,28 @@ def _classes(texts: DataFrame) -> DataFrame:
     _signed(texts).write.parquet(stored)
     signed = spark.read.parquet(stored)
     # One document stands for all with the same words.
-    content = signed.groupBy("content").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
-    members = content.where("bands IS NOT NULL").select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+    content = signed.groupBy("content").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    members = content.where("bands IS NOT NULL").select(F.col("first").alias("id"), F.explode("bands").alias("band"), "sketch")
     met = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    members = members.join(met.select("band"), "band", "left_semi").distinct().checkpoint()
+    members = members.join(met.select("band"), "band", "left_semi").dropDuplicates(["id", "band"]).checkpoint()
     features = new_run_dir(spark, "near-duplicate-regions")
     _regions_of(texts, members.select("id").distinct()).write.parquet(features)
     known = spark.read.parquet(features)
     copies = signed.join(content.select("content", "first"), "content").select("id", F.col("first").alias("hub"))
-    # First compare each document with one other, which links most of a large group.
-    near = members.join(members.groupBy("band").agg(F.min("id").alias("hub")), "band").groupBy("id").agg(F.min("hub").alias("hub"))
-    classes, hubs = components(_similar(near.where("id != hub"), known)), 4
+    # First compare each document with the likeliest of its bands' first members, which links most of a large group.
+    first = members.groupBy("band").agg(F.min_by(F.struct(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "id").alias("first")).select("band", "first.*")
+    near = (members.join(first, "band").where("id != hub").withColumn("different", _different("sketch", "hub_sketch"))
+            .where(F.col("different") <= MOST_DIFFERENT).groupBy("id").agg(F.min(F.struct("different", "hub"))["hub"].alias("hub")))
+    classes, hubs = components(_similar(near, known)), 4
     while True:
         members = _unsettled(members, classes)
         if members.isEmpty():
             break
         order = Window.partitionBy("band").orderBy("id")
         chosen = members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= hubs)
-        right = chosen.select("band", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = members.join(right, "band").where("id > hub AND component != hub_component").select("id", "hub").distinct()
+        right = chosen.select("band", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("sketch").alias("hub_sketch"))
+        pairs = (members.join(right, "band").where("id > hub AND component != hub_component")
+                 .where(_different("sketch", "hub_sketch") <= MOST_DIFFERENT).select("id", "hub").distinct())
         classes = components(_links(classes).union(_similar(pairs, known)))
         members = members.join(chosen.select("id", "band"), ["id", "band"], "left_anti")  # these have met all others
         hubs *= 4

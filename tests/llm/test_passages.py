@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from riderisk.llm import decontaminate, near_duplicates, repeated_passages
@@ -60,6 +61,18 @@ def test_near_duplicate_classes(make_docs, mixed_texts):
     assert near_duplicates.near_duplicate_classes(make_docs([])).count() == 0
 
 
+def test_sketches_keep_similar_pairs(spark):
+    """Made-up word lists that share 80 % of their elements differ in few enough coordinates."""
+    rng = np.random.default_rng(3)
+    shared = rng.integers(1, 2 ** 63, (300, 160), dtype=np.uint64)
+    region = np.concatenate([np.concatenate([own, rng.integers(1, 2 ** 63, 20, dtype=np.uint64)]) for own in np.repeat(shared, 2, axis=0)])
+    sketches = near_duplicates._sketches(near_duplicates.signatures(region, np.full(600, 180))).tolist()
+    pairs = spark.createDataFrame(list(zip(sketches[::2], sketches[1::2])), "one array<long>, two array<long>")
+    found = [r[0] for r in pairs.select(near_duplicates._different("one", "two")).collect()]
+    want = [sum((x >> s) & 15 != (y >> s) & 15 for x, y in zip(a, b) for s in range(0, 64, 4)) for a, b in zip(sketches[::2], sketches[1::2])]
+    assert found == want and max(found) <= near_duplicates.MOST_DIFFERENT and 20 < np.mean(found) < 25
+
+
 def test_near_copies_without_spaces(make_docs):
     # Made-up texts in scripts that put no spaces between words.
     pick = random.Random(5)
