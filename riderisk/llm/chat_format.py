@@ -2,14 +2,16 @@
 
 A turn's content is an array of parts ``struct<kind, text, reference, units>``.
 Text parts are written out; an image, audio or document part becomes an ordered
-placeholder such as ``<|image|>``, its reference is recorded, and its size in
+placeholder such as ``<|part_image|>``, its reference is recorded, and its size in
 ``units`` (image tiles, audio seconds, document pages) gives the number of
 tokens that the placeholder expands to.  Everything is built from SQL functions.
 
 Template of a turn: ``<|im_start|>role\\ntext<|im_end|>\\n``.  Wherever a text
 contains ``<``, any number of backslashes and ``|``, it gets one more backslash,
 so that no text can imitate a control string; reading takes one away again.
-Roles are URL-encoded, which leaves ordinary names as they are.
+Neighbouring text parts are one text, so a control string can't be put together
+from several either.  Roles and kinds are URL-encoded, which leaves ordinary names
+as they are.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 512}
 PART_TYPE = "array<struct<kind:string,text:string,reference:string,units:bigint>>"
-START, END = "<|im_start|>", "<|im_end|>"
+START, END, PART = "<|im_start|>", "<|im_end|>", "<|part_"
 
 
 def text_part(text: Column) -> Column:
@@ -40,10 +42,16 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
-def _written(part: Column) -> Column:
-    """A part as it stands in the training text."""
-    placeholder = F.concat(F.lit("<|"), F.url_encode(part["kind"]), F.lit("|>"))
-    return F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+def _written(parts: Column) -> Column:
+    """A turn's parts as they stand in the training text."""
+    def add(so_far: Column, part: Column) -> Column:
+        # ``last`` is the text since the last placeholder, not escaped yet.
+        placeholder = F.concat(so_far["done"], escape(so_far["last"]), F.lit(PART), F.url_encode(part["kind"]), F.lit("|>"))
+        return F.struct(F.when(_is_text(part), so_far["done"]).otherwise(placeholder).alias("done"),
+                        F.when(_is_text(part), F.concat(so_far["last"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("last"))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("last")), add,
+                       lambda whole: F.concat(whole["done"], escape(whole["last"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -78,7 +86,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
 
     segments = F.flatten(F.transform("turns", lambda t: F.array(
         segment(F.concat(F.lit(START), F.url_encode(t["role"]), F.lit("\n")), F.lit(False)),
-        segment(F.array_join(F.transform(t["parts"], _written), ""), t["role"] == trained_role),
+        segment(_written(t["parts"]), t["role"] == trained_role),
         segment(F.lit(END + "\n"), F.lit(False)))))
     attachments = F.flatten(F.transform("turns", lambda t: F.transform(
         F.filter(t["parts"], lambda p: ~_is_text(p)),
@@ -89,12 +97,32 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         F.aggregate(attachments, F.lit(0).cast("bigint"), lambda total, a: total + a["tokens"]).alias("attachment_tokens"))
 
 
+def read_parts(written: Column) -> Column:
+    """Array of ``struct<kind, text>`` read back from what a turn says; neighbouring texts are one part."""
+    def part(kind: Column, text: Column) -> Column:
+        return F.struct(kind.alias("kind"), text.alias("text"))
+
+    def cut(piece: Column, i: Column) -> Column:
+        # All pieces but the first start with a placeholder's kind.
+        kind = F.url_decode(F.substring_index(piece, "|>", 1))
+        text = part(F.lit("text"), unescape(F.when(i == 0, piece).otherwise(F.regexp_replace(piece, r"(?s)\A[^|]*\|>", ""))))
+        return F.when(i == 0, F.array(text)).otherwise(F.array(part(kind, F.lit(None).cast("string")), text))
+
+    return F.filter(F.flatten(F.transform(F.split(written, r"<\|part_"), cut)), lambda p: p["text"].isNull() | (p["text"] != ""))
+
+
 def read_turns(formatted: Column) -> Column:
-    """Array of ``struct<role, text>`` read back from a formatted conversation."""
+    """Array of ``struct<role, text, parts>`` read back from a formatted conversation.
+
+    ``text`` is all that the turn's text parts say; ``parts`` is that of ``read_parts``.
+    """
     pieces = F.filter(F.split(formatted, r"<\|im_start\|>"), lambda piece, i: i > 0)
-    return F.transform(pieces, lambda piece: F.struct(
+    turns = F.transform(pieces, lambda piece: F.struct(
         F.url_decode(F.substring_index(piece, "\n", 1)).alias("role"),
-        unescape(F.regexp_extract(piece, r"(?s)\A[^\n]*\n(.*)<\|im_end\|>\n\z", 1)).alias("text")))
+        read_parts(F.regexp_extract(piece, r"(?s)\A[^\n]*\n(.*)<\|im_end\|>\n\z", 1)).alias("parts")))
+    return F.transform(turns, lambda turn: F.struct(
+        turn["role"].alias("role"), F.array_join(F.transform(turn["parts"], lambda p: F.coalesce(p["text"], F.lit(""))), "").alias("text"),
+        turn["parts"].alias("parts")))
 
 
 def conversation_digests(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
