@@ -29,11 +29,13 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = PIECE_BYTES) ->
 
 
 def add_columns(frame: DataFrame, text: str, fields: list[T.StructField],
-                prepare: Callable[[], Callable[[list[str]], list[pa.Array]]], most_bytes: int = PIECE_BYTES) -> DataFrame:
+                prepare: Callable[[], Callable[[list[str]], list[pa.Array]]], most_bytes: int = PIECE_BYTES,
+                finish: Callable[[], None] | None = None) -> DataFrame:
     """Append columns computed from a text column; a NULL text counts as empty.
 
     ``prepare`` runs once per task and returns the function that turns a list of
-    texts into one Arrow array per new field.  An input column that has the name
+    texts into one Arrow array per new field; ``finish`` runs at the task's end, as
+    Python workers and what they hold are used again.  An input column that has the name
     of a new one is replaced.
     """
     new = {f.name.lower() for f in fields}
@@ -48,5 +50,7 @@ def add_columns(frame: DataFrame, text: str, fields: list[T.StructField],
                 texts = [t or "" for t in piece.column("__text").to_pylist()]
                 columns = [piece.column(n) for n in names] + work(texts)
                 yield pa.RecordBatch.from_arrays(columns, names + [f.name for f in fields])
+        if finish:
+            finish()
 
     return source.select(*[source[n] for n in names], "__text").mapInArrow(run, T.StructType(kept + fields))

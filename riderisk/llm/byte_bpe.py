@@ -334,7 +334,8 @@ def encode_documents(docs: DataFrame, text: str = "text", ranks_file: str | None
         return encode
 
     numbers = T.ArrayType(T.IntegerType())
-    return add_columns(docs, text, [T.StructField("token_ids", numbers), T.StructField("token_offsets", numbers)], prepare)
+    return add_columns(docs, text, [T.StructField("token_ids", numbers), T.StructField("token_offsets", numbers)], prepare,
+                       finish=lambda: load_codec(path).cache.known.clear())
 
 
 def _decoded(piece: pa.RecordBatch, codec: Codec) -> Iterator[tuple[np.ndarray, bytes]]:

@@ -28,6 +28,7 @@ SAMPLE_PER_LANGUAGE = 1500  # different texts, about, that a language's trigrams
 EXCERPT = 3000  # characters of each
 LEAST_TEXT = 2 * EXCERPT  # characters a language is learnt from; one odd text can't found a language
 LEAST_SHARE = 0.001  # of the documents, which is enough in a corpus too small for that much text
+TEXTS_AT_ONCE = 200  # whose trigrams are counted together
 LANGUAGES_AT_ONCE = 16  # whose trigram tables are read together
 TEXT_WEIGHT = 60.0  # trigrams of one text that count as independent
 PRIOR_WEIGHT = 20.0  # documents that a parent's prior is worth
@@ -88,7 +89,9 @@ def learn_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
     sample = rows.join(F.broadcast(shares), "language").where(place < F.col("share")).dropDuplicates(["language", "hash"])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        found = np.bincount(trigrams(group["text"].tolist())[0], minlength=BUCKETS)
+        texts, found = group["text"].tolist(), np.zeros(BUCKETS, np.int64)
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            found += np.bincount(trigrams(texts[start:start + TEXTS_AT_ONCE])[0], minlength=BUCKETS)
         return pd.DataFrame({"language": [group["language"].iloc[0]], "counts": [found.astype("<i4").tobytes()]})
 
     found = {r["language"]: np.frombuffer(r["counts"], "<i4") for r in
