@@ -266,7 +266,7 @@ def _classes(texts: DataFrame) -> DataFrame:
                  .where(_different("sketch", "hub_sketch") <= MOST_DIFFERENT).select("id", "hub").distinct())
         classes = components(_links(classes).union(_similar(pairs, known)))
         members = members.join(chosen.select("id", "band"), ["id", "band"], "left_anti")  # these have met all others
-        hubs *= 4
+        hubs *= 16
     return (copies.join(classes.withColumnRenamed("id", "hub"), "hub", "left")
             .select("id", F.coalesce("component", "hub").alias("class_id")))
 
