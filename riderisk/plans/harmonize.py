@@ -145,12 +145,12 @@ def ride_id() -> Column:
     return F.sha2(F.concat_ws("\u001f", "source_file", "csv_path", F.col("line_no").cast("string")), 256)
 
 
-def harmonize_trips(classified: DataFrame) -> DataFrame:
-    """Typed trip rows (all months, ``unknown`` included) from classified lines."""
+def harmonize_trips(classified: DataFrame, *keep: str) -> DataFrame:
+    """Typed trip rows (all months, ``unknown`` included) from classified lines, whose columns ``keep`` stay."""
     started = parse_trip_timestamp(_text("started_at"))
     ended = parse_trip_timestamp(_text("ended_at"))
     rows = classified.where(F.col("kind") == csv_lines.DATA).select(
-        "source_file", "csv_path", "line_no", "system", "yyyymm",
+        *keep, "source_file", "csv_path", "line_no", "system", "yyyymm",
         started.alias("started_at"), ended.alias("ended_at"),
         _text("start_station_name").alias("start_station_name"),
         _station_id("start_station_id").alias("start_station_id"),

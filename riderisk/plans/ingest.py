@@ -99,6 +99,24 @@ def trip_master_rebuild(trip_lines: DataFrame, path: str | None = None) -> DataF
     return stored.select(*harmonize.TRIP_MASTER_COLUMNS)
 
 
+def trip_current(trip_lines: DataFrame, path: str) -> DataFrame:
+    """Store each trip once, however often its line was delivered, and return the stored table.
+
+    Rows of one system with the same raw line are one trip, also across files and
+    months.  The first by file, member and line stays; ``copies`` counts all.
+    """
+    columns = [c for c in harmonize.TRIP_MASTER_COLUMNS if c != "ride_id"]
+    first = ["source_file", "csv_path", "line_no"]
+    rows = (harmonize.harmonize_trips(harmonize.classified_trip_lines(trip_lines), "line")
+            .where(F.col("yyyymm") != harmonize.UNKNOWN_MONTH))
+    # Copies are reduced before the shuffle, so a line that fills a third of the input is no heavy group.
+    trips = (rows.groupBy(F.col("system").alias("of"), "line")
+             .agg(F.min(F.struct(*first, *[c for c in columns if c not in first])).alias("trip"), F.count(F.lit(1)).cast("bigint").alias("copies"))
+             .select("trip.*", "copies").select(*columns, "copies"))
+    (trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("system", "yyyymm").parquet(path))
+    return trip_lines.sparkSession.read.schema(trips.schema).parquet(path).select(*columns, "copies")
+
+
 # ---------------------------------------------------------------- incremental load
 
 def read_manifest(spark: SparkSession, store: str) -> DataFrame:
@@ -393,6 +411,11 @@ def run_trip_master_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_master_rebuild(tables.trip_lines(spark, data_dir), f"{store}/trip_master")
 
 
+def run_trip_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every trip once."""
+    return trip_current(tables.trip_lines(spark, data_dir), job_dir(spark, "trip_current") + "/trips")
+
+
 def run_trip_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new members into the job's store; a new store starts with the given manifest."""
     store = job_dir(spark, "trip_archive_ingest")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.functions.geo import degree_distance, inside_geofence
+from riderisk.operators.corridor import points_near_lines
 from riderisk.operators.range_join import points_in_boxes
 from riderisk.plans import inputs
 from riderisk.session import checkpoint_dir, job_dir, stored
@@ -25,6 +26,7 @@ ROUTE_COLUMNS = ("source", "target", "volume", "s_lat", "s_lng", "e_lat", "e_lng
                  "min_lng", "max_lng", "path_accidents", "dist_deg", "risk_ratio")
 MAP_COLUMNS = ("source", "target", "s_lat", "s_lng", "e_lat", "e_lng", "risk_ratio", "risk_cap", "risk_clipped")
 MARKER_SIZE = 10
+CORRIDOR_M = 150.0
 
 
 def top_routes(trips: DataFrame, top_n: int = TOP_ROUTES, min_volume: int | None = None) -> DataFrame:
@@ -92,6 +94,21 @@ def route_risk(trips: DataFrame, collisions: DataFrame, top_n: int = TOP_ROUTES,
             .select(*ROUTE_COLUMNS[:-1], risk.alias("risk_ratio")))
 
 
+def route_corridor_risk(routes: DataFrame, collisions: DataFrame, width_m: float = CORRIDOR_M) -> DataFrame:
+    """Collisions within ``width_m`` metres of each route's straight line, and the risk ratio from them.
+
+    A route's box also holds what is far from a diagonal line; its corridor does not.
+    """
+    places = (collisions.where(F.col("collision_id").isNotNull()).groupBy(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("cyclist_injured").alias("hurt"), F.sum("cyclist_killed").alias("killed")))
+    near = (points_near_lines(places, routes.select("source", "target", "s_lat", "s_lng", "e_lat", "e_lng"), width_m)
+            .groupBy("source", "target").agg(*[F.sum(c).alias(c) for c in ("n", "hurt", "killed")]))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return (routes.join(near, ["source", "target"], "left")
+            .select("source", "target", "volume", "dist_deg", count("n").alias("corridor_accidents"), count("hurt").alias("injuries"), count("killed").alias("deaths"))
+            .withColumn("risk_ratio", F.col("corridor_accidents") * F.lit(1000.0) / (F.col("volume") * F.col("dist_deg"))))
+
+
 def route_graph(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The directed route graph as (vertices ``id``, edges ``src, dst, volume, risk_ratio``)."""
     vertices = routes.select(F.explode(F.array("source", "target")).alias("id")).distinct()
@@ -206,6 +223,12 @@ def run_route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_route_graph(_route_risk(spark, data_dir), job_dir(spark, "route_risk"))
 
 
+def run_route_corridor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collisions along the line of each busy route."""
+    collisions = inputs.collisions(spark, data_dir)
+    return route_corridor_risk(stored(route_risk(inputs.nyc_trips(spark, data_dir), collisions)), collisions)
+
+
 def run_station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_centrality(inputs.nyc_trips(spark, data_dir))
 

@@ -21,8 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riderisk.operators.nearest import nearest_place
 from riderisk.operators.range_join import points_in_boxes
-from riderisk.plans import harmonize, inputs
+from riderisk.plans import harmonize, ingest, inputs
 from riderisk.session import checkpoint_dir, job_dir, stored
 from riderisk.sources import tables
 
@@ -120,6 +121,17 @@ def station_successors(trips: DataFrame, radius_deg: float = STATION_RADIUS_DEG)
             .select("old_name", "new_name", "last_month", "first_month", "old_trips", "new_trips"))
 
 
+def collision_nearest_station(trips: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Each collision with the station nearest to it and the distance in metres, however far.
+
+    Unlike the stations' squares this counts every collision exactly once.
+    """
+    found = nearest_place(collisions.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lng")), station_stats(trips))
+    found = found.select(F.col("lat").alias("latitude"), F.col("lng").alias("longitude"), F.col("name").alias("station"), "distance_m")
+    return (collisions.join(found, ["latitude", "longitude"], "left")
+            .select("source_file", "line_no", "collision_id", "station", "distance_m"))
+
+
 def cyclist_collisions(collisions: DataFrame) -> DataFrame:
     """Collisions in which a cyclist was injured or killed (NULL does not count)."""
     hurt = (F.col("cyclist_injured") > 0) | (F.col("cyclist_killed") > 0)
@@ -155,6 +167,12 @@ def run_station_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_successors(inputs.nyc_trips(spark, data_dir))
 
 
+def run_collision_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station of every collision's current record."""
+    current = stored(ingest.collision_current(inputs.collisions(spark, data_dir)))
+    return collision_nearest_station(inputs.nyc_trips(spark, data_dir), current)
+
+
 def run_cyclist_station_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station safety index counting only collisions that hurt a cyclist."""
     return station_safety_index(inputs.nyc_trips(spark, data_dir),

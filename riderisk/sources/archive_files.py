@@ -50,7 +50,7 @@ class Entries(InputPartition):
     stop: int
 
 
-def _located(location: str) -> tuple[fs.FileSystem, str]:
+def located(location: str) -> tuple[fs.FileSystem, str]:
     path = local_path(location)
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
@@ -114,12 +114,12 @@ def _lines(archive: zipfile.ZipFile, entries: list[zipfile.ZipInfo]) -> Iterator
 class ArchiveReader(DataSourceReader):
     def __init__(self, options: dict, schema: str):
         self.location = options["location"]
-        self.task_bytes = int(options.get("taskBytes", TASK_BYTES))
+        self.task_bytes = int(options.get("taskbytes", TASK_BYTES))  # Spark gives the names in lower case
         self.audits = options.get("content", "lines") == "audit"
         self.fields = [field.rsplit(" ", 1) for field in schema.split(", ")]
 
     def partitions(self) -> list[Entries]:
-        files, path = _located(self.location)
+        files, path = located(self.location)
         found = files.get_file_info(path)
         if found.type == fs.FileType.NotFound:
             raise FileNotFoundError(self.location)
@@ -145,7 +145,7 @@ class ArchiveReader(DataSourceReader):
         return runs
 
     def read(self, run: Entries) -> Iterator[pa.RecordBatch]:
-        files, _ = _located(self.location)
+        files, _ = located(self.location)
         source = posixpath.basename(run.path)
         with files.open_input_file(run.path) as stream:
             rows = self._rows(stream, run)

@@ -9,7 +9,8 @@ import zipfile
 
 from riderisk.plans import harmonize, ingest
 from riderisk.sources import tables
-from riderisk.sources.archives import archive_lines, stored_files
+from riderisk.sources.archive_files import archive_file_audit, stored_records
+from riderisk.sources.archives import archive_lines, archive_records, stored_files
 
 HEADER = "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name," \
          "end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual"
@@ -77,3 +78,35 @@ def test_archives_hold_the_line_table(spark, sf01):
     known = held.join(lines.select("source_file").distinct(), "source_file", "left_semi")
     assert known.count() == lines.count() > 0
     assert known.exceptAll(lines.select(*known.columns)).isEmpty()
+
+
+def test_archive_files_are_read_by_many_tasks(spark, tmp_path):
+    """Made-up archives, one of them with a damaged entry, as files in a folder."""
+    text = (HEADER + "\n" + ROW + "\n").encode()
+    inner = _zip({"202103.csv": text, "deep.ZIP": b"no archive"})
+    damaged = bytearray(_zip({f"2021{i:02d}.csv": text for i in range(1, 13)} | {"in.zip": inner, "notes.txt": b"x"}))
+    damaged[damaged.index(ROW.encode()) + 3] ^= 1
+    (tmp_path / "a.zip").write_bytes(damaged)
+    (tmp_path / "b.zip").write_bytes(b"broken")
+    (tmp_path / "202105.csv").write_bytes(text)
+    records = stored_records(spark, str(tmp_path), task_bytes=1)
+    assert records.rdd.getNumPartitions() == 14 + 2
+    files = spark.createDataFrame([(f.name, f.read_bytes()) for f in tmp_path.iterdir()], "source_file string, content binary")
+    order = lambda rows: sorted(map(str, rows))
+    columns = ["source_file", "csv_path", "line_no", "line"]
+    assert order(records.where("problem IS NULL").select(columns).collect()) == order(archive_records(files).where("problem IS NULL").select(columns).collect())
+    audit = {(r["source_file"], r["entry_path"]): r["status"] for r in archive_file_audit(spark, str(tmp_path)).collect()}
+    assert len(audit) == 14 + 2 + 1
+    assert {k: v for k, v in audit.items() if v != "ok"} == {
+        ("a.zip", "202101.csv"): "damaged", ("a.zip", "in.zip!/deep.ZIP"): "unreadable", ("b.zip", None): "unreadable"}
+
+
+def test_repeated_lines_are_one_trip(spark, tmp_path):
+    """Made-up members: one delivered twice under another name and month, and one of another system."""
+    other = ROW.replace("X1", "x1")
+    members = {("b.zip", "202102.csv"): [ROW, ROW, other], ("a.zip", "202103.csv"): [ROW], ("JC.zip", "202102.csv"): [ROW], ("c.zip", "x.csv"): [ROW]}
+    lines = spark.createDataFrame([(*key, i, line) for key, rows in members.items() for i, line in enumerate([HEADER, *rows], 1)],
+                                  "source_file string, csv_path string, line_no long, line string")
+    found = ingest.trip_current(lines, str(tmp_path / "trips"))
+    assert sorted((r["source_file"], r["line_no"], r["system"], r["yyyymm"], r["copies"]) for r in found.collect()) == [
+        ("JC.zip", 2, "JC", "202102", 1), ("a.zip", 2, "NYC", "202103", 3), ("b.zip", 4, "NYC", "202102", 1)]
