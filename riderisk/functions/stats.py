@@ -49,3 +49,35 @@ def t_two_sided_p(t: Column, dof: Column) -> Column:
     return (F.when(t.isNull() | dof.isNull() | (dof <= 0), F.lit(None).cast("double"))
             .when(F.isnan(t), F.lit(None).cast("double"))
             .otherwise(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))))
+
+
+# Stirling's series is exact to about 1e-12 from this number on; smaller ones are moved up.
+_SHIFT = 10
+
+
+def _sum_of(term, x: Column) -> Column:
+    total = term(x)
+    for k in range(1, _SHIFT):
+        total = total + term(x + F.lit(float(k)))
+    return total
+
+
+def log_gamma(x: Column) -> Column:
+    """Logarithm of the gamma function for positive numbers."""
+    y = x + F.lit(float(_SHIFT))
+    series = 1 / (12 * y) - 1 / (360 * F.pow(y, 3)) + 1 / (1260 * F.pow(y, 5)) - 1 / (1680 * F.pow(y, 7))
+    return (y - 0.5) * F.ln(y) - y + F.lit(0.5 * math.log(2 * math.pi)) + series - _sum_of(F.ln, x)
+
+
+def digamma(x: Column) -> Column:
+    """First derivative of ``log_gamma``."""
+    y = x + F.lit(float(_SHIFT))
+    series = 1 / (12 * F.pow(y, 2)) - 1 / (120 * F.pow(y, 4)) + 1 / (252 * F.pow(y, 6)) - 1 / (240 * F.pow(y, 8))
+    return F.ln(y) - 1 / (2 * y) - series - _sum_of(lambda v: 1 / v, x)
+
+
+def trigamma(x: Column) -> Column:
+    """Second derivative of ``log_gamma``."""
+    y = x + F.lit(float(_SHIFT))
+    series = 1 / (6 * F.pow(y, 3)) - 1 / (30 * F.pow(y, 5)) + 1 / (42 * F.pow(y, 7)) - 1 / (30 * F.pow(y, 9))
+    return 1 / y + 1 / (2 * F.pow(y, 2)) + series + _sum_of(lambda v: 1 / (v * v), x)

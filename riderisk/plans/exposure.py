@@ -8,7 +8,7 @@ rows; their statistics (medians, correlations, tests) run on them directly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.functions.categories import rider_segment, vehicle_group
@@ -17,6 +17,7 @@ from riderisk.functions.timeparse import month_start, weekday_name
 from riderisk.operators import distributions
 from riderisk.plans import collisions as crash_plans
 from riderisk.plans import inputs, stations, trips as trip_plans
+from riderisk.session import stored
 
 NIGHT_START_HOUR = 19
 NIGHT_END_HOUR = 5
@@ -161,6 +162,29 @@ def borough_severity_ci(collisions: DataFrame, z: float = 1.96) -> DataFrame:
                       (F.col("mean") + half).alias("ci_hi")).orderBy("borough")
 
 
+def collision_bikes_on_road(trips: DataFrame, collisions: DataFrame) -> DataFrame:
+    """For each collision the trips under way at that moment.
+
+    Trips under way are those started by then less those ended by then.  Starts and ends
+    are first added up per moment and per day, so the running sums go over one row for
+    each day and, within a day, over its different moments, however many trips there are.
+    """
+    change = F.explode(F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
+                               F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change"))))
+    changes = trips.where(F.col("started_at") < F.col("ended_at")).select(change.alias("c")).select("c.at", "c.change")
+    asked = collisions.where(F.col("crash_ts").isNotNull()).select(F.col("crash_ts").alias("at"), F.lit(0).alias("change"))
+    moments = stored(changes.unionByName(asked).groupBy("at").agg(F.sum("change").alias("change"))
+                     .withColumn("day", F.to_date("at")))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (moments.groupBy("day").agg(F.sum("change").alias("change"))
+            .select("day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried")))
+    until = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    under_way = (moments.withColumn("today", F.sum("change").over(until)).join(days, "day")
+                 .select(F.col("at").alias("crash_ts"), (F.col("carried") + F.col("today")).cast("bigint").alias("trips_under_way")))
+    return (collisions.join(under_way, "crash_ts", "left")
+            .select("source_file", "line_no", "collision_id", "crash_ts", "trips_under_way"))
+
+
 def day_type_quartiles(daily: DataFrame) -> DataFrame:
     """Quartiles of the daily injury rate per day type."""
     return (daily.groupBy("day_type")
@@ -236,3 +260,7 @@ def run_day_type_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_curve(inputs.nyc_trips(spark, data_dir), inputs.collisions(spark, data_dir))
+
+
+def run_collision_bikes_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collision_bikes_on_road(inputs.nyc_trips(spark, data_dir), inputs.collisions(spark, data_dir))

@@ -89,7 +89,13 @@ def risk_index(injuries, deaths, trip_count):
 def station_safety_index(trips: DataFrame, collisions: DataFrame,
                          radius_deg: float = STATION_RADIUS_DEG, keys: Sequence[str] = ()) -> DataFrame:
     """Per start station: trips, nearby collisions, injuries, deaths and risk index."""
-    stations = stored(station_stats(trips, keys))
+    return index_of_stations(station_stats(trips, keys), collisions, radius_deg, keys)
+
+
+def index_of_stations(stations: DataFrame, collisions: DataFrame, radius_deg: float = STATION_RADIUS_DEG,
+                      keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The index of stations whose position and trips are known; their columns ``keep`` stay, at the end."""
+    stations = stored(stations)
     pairs = station_crash_pairs(stations, collisions, radius_deg, keys)
     crash_stats = station_crash_stats(pairs, keys)
     joined = stations.join(crash_stats, [*keys, "name"], "left")
@@ -100,7 +106,7 @@ def station_safety_index(trips: DataFrame, collisions: DataFrame,
         "borough", "zip_code",
         F.coalesce(F.col("crash_count"), F.lit(0)).cast("bigint").alias("crash_count"),
         injuries.alias("injuries"), deaths.alias("deaths"),
-        risk_index(injuries, deaths, F.col("trip_count")).alias("risk_index"))
+        risk_index(injuries, deaths, F.col("trip_count")).alias("risk_index"), *keep)
 
 
 def station_successors(trips: DataFrame, radius_deg: float = STATION_RADIUS_DEG) -> DataFrame:
