@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from riderisk.functions.categories import vehicle_group
 from riderisk.functions.timeparse import WEEKDAYS, weekday_name
-from riderisk.plans import inputs
+from riderisk.operators.density import dense_spots
+from riderisk.plans import ingest, inputs
+from riderisk.session import stored
 from riderisk.sources import tables
 
 UNSPECIFIED = "Unspecified"
@@ -181,6 +183,29 @@ def zip_hotspots(collisions: DataFrame, zip_lookup: DataFrame, top_n: int = 15)
             .orderBy(F.col("count").desc(), "zip"))
 
 
+def collision_black_spots(collisions: DataFrame, radius_m: float = 100.0, least: int = 5, one_in: int = 2000) -> DataFrame:
+    """Places of any shape where collisions crowd together, each named by its first dense collision.
+
+    A collision is dense if ``least`` collisions, or one in ``one_in`` of all if that is more, lie
+    within the radius.  Collisions at exactly (0, 0) have no known place and are left out.
+    """
+    placed = stored(collisions.where((F.col("latitude") != 0) | (F.col("longitude") != 0))
+                    .withColumnsRenamed({"latitude": "lat", "longitude": "lng"}))
+    least = max(least, -(-placed.count() // one_in))
+    spots = dense_spots(placed.select("lat", "lng"), radius_m, least)
+    # Per position before the join, so that a busy crossing is one row in it.
+    here = placed.groupBy("lat", "lng").agg(
+        F.min(F.struct("source_file", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.coalesce("cyclist_injured", F.lit(0))).alias("injured"), F.sum(F.coalesce("cyclist_killed", F.lit(0))).alias("killed"))
+    return (spots.join(here, ["lat", "lng"]).groupBy("spot")
+            .agg(F.min(F.when(F.col("dense"), F.col("first"))).alias("first"),
+                 F.sum(F.when(F.col("dense"), F.col("n"))).alias("dense"), F.sum("n").alias("collisions"),
+                 F.sum("injured").alias("injuries"), F.sum("killed").alias("deaths"),
+                 (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"), (F.sum(F.col("lng") * F.col("n")) / F.sum("n")).alias("lng"))
+            .select(F.col("first.source_file").alias("crash_file"), F.col("first.line_no").alias("crash_line"),
+                    "dense", "collisions", "injuries", "deaths", "lat", "lng"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_collision_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,3 +259,8 @@ def run_vehicle_identified_severity(spark: SparkSession, data_dir: str) -> DataF
 
 def run_zip_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_hotspots(inputs.collisions(spark, data_dir), tables.zip_areas(spark, data_dir))
+
+
+def run_collision_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Black spots among the current records of all collisions."""
+    return collision_black_spots(ingest.collision_current(inputs.collisions(spark, data_dir)))
