@@ -19,6 +19,7 @@ from riderisk.session import stored
 FIRST_EDGE = 4e-5  # 255 metres
 GROWTH = 8
 MOST_SENT = 500_000  # places in cubes that every task may get
+SAME = 1e-12  # 6 micrometres: rounding can't part places that are equally near by more
 
 
 def _in_space(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
@@ -26,6 +27,20 @@ def _in_space(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
     return F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
 
 
+def _line() -> Column:
+    """Square of the straight line between a position and a place."""
+    return sum(((F.col(c) - F.col(f"to_{c}")) * (F.col(c) - F.col(f"to_{c}")) for c in "xyz"), F.lit(0.0))
+
+
+def least_lines(pairs: DataFrame) -> DataFrame:
+    """For every position the ``least`` square of its lines to places.
+
+    A position can have thousands of places beside it.  The least of plain numbers is kept in
+    a hash table as pairs are made; with names among them all pairs would be sorted first.
+    """
+    return pairs.groupBy("lat", "lng", *"xyz").agg(F.min(_line()).alias("least"))
+
+
 def nearest_place(points: DataFrame, places: DataFrame, first_edge: float = FIRST_EDGE) -> DataFrame:
     """``lat, lng, name, distance_m`` for every different position among the points.
 
@@ -40,17 +55,20 @@ def nearest_place(points: DataFrame, places: DataFrame, first_edge: float = FIRS
     places = positions(places, "name").select("name", *[F.col(c).alias(f"to_{c}") for c in ("lat", "lng", "x", "y", "z")])
     left, edge, done = positions(points), first_edge, []
     sent = F.broadcast if places.count() * 27 <= MOST_SENT else lambda frame: frame
-    line = sum((F.pow(F.col(c) - F.col(f"to_{c}"), 2) for c in "xyz"), F.lit(0.0))
-    near = F.struct(haversine_km(F.col("lat"), F.col("lng"), F.col("to_lat"), F.col("to_lng")).alias("km"), "name", line.alias("line"))
+    near = F.struct(haversine_km(F.col("lat"), F.col("lng"), F.col("to_lat"), F.col("to_lng")).alias("km"), "name")
     while not places.isEmpty():
         around = places
         for c in "xyz":
             cube = F.floor(F.col(f"to_{c}") / edge)
             around = around.withColumn(f"cube_{c}", F.explode(F.array(cube - 1, cube, cube + 1)))
-        own = left.withColumns({f"cube_{c}": F.floor(F.col(c) / edge) for c in "xyz"})
-        # The pairs of a position are reduced to its nearest where they are made.
-        found = stored(own.join(sent(around), [f"cube_{c}" for c in "xyz"]).groupBy("lat", "lng").agg(F.min(near).alias("near"))
-                       .where(F.lit(edge >= 2) | (F.col("near.line") <= (edge * (1 - 1e-6)) ** 2)))
+
+        def beside(frame: DataFrame) -> DataFrame:
+            own = frame.withColumns({f"cube_{c}": F.floor(F.col(c) / edge) for c in "xyz"})
+            return own.join(sent(around), [f"cube_{c}" for c in "xyz"])
+
+        least = stored(least_lines(beside(left)).where(F.lit(edge >= 2) | (F.col("least") <= (edge * (1 - 1e-6)) ** 2)))
+        found = stored(beside(least).where(_line() <= F.pow(F.sqrt("least") + SAME, F.lit(2.0)))
+                       .groupBy("lat", "lng").agg(F.min(near).alias("near")))
         done.append(found.select("lat", "lng", "near.name", (F.col("near.km") * 1000).alias("distance_m")))
         left = stored(left.join(found.select("lat", "lng"), ["lat", "lng"], "left_anti"))
         if edge >= 2 or left.isEmpty():

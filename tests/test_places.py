@@ -8,7 +8,7 @@ import random
 import pytest
 
 from riderisk.operators.corridor import points_near_lines
-from riderisk.operators.nearest import nearest_place
+from riderisk.operators.nearest import least_lines, nearest_place
 from riderisk.plans import routes, stations
 
 
@@ -33,6 +33,13 @@ def test_nearest_place_equals_nested_loop(spark):
     assert nearest_place(frame, frame.where("lat > 80")).isEmpty()
 
 
+def test_nearest_place_sorts_no_pairs(spark):
+    pairs = spark.range(9).selectExpr("1D lat", "2D lng", "0D x", "0D y", "0D z", "id + 3D to_x", "0D to_y", "0D to_z")
+    least = least_lines(pairs)
+    assert "Sort" not in least._jdf.queryExecution().executedPlan().toString()
+    assert [r["least"] for r in least.collect()] == [9.0]
+
+
 def test_every_collision_has_one_nearest_station(spark):
     trips = spark.createDataFrame([("A", 40.7, -74.0), ("B", 40.8, -74.0), (None, 40.7, -74.0)], "start_station_name string, start_lat double, start_lng double")
     crashes = spark.createDataFrame([("f", i, i, lat, -74.0) for i, lat in enumerate([40.71, 40.71, 40.79, 0.0])],
