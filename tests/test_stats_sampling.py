@@ -130,3 +130,12 @@ def test_smallest_rows_equal_a_sort(spark):
         found = trip_plans.trip_head_rows(trips, n)
         assert {r["line_no"] for r in found.collect()} == {r[2] for r in order[:n]}
         assert found.count() == min(n, 100)
+
+
+def test_minutes_are_not_computed_again_to_filter_them(spark):
+    trips = spark.range(3).selectExpr("'f' source_file", "'m' csv_path", "id line_no", "try_cast(concat('2020-01-01 00:0', id) AS timestamp_ntz) started_at",
+                                      "timestamp_ntz'2020-01-01 00:04:00' ended_at")
+    minutes = trip_plans.trip_minutes(trips)
+    filters = [line for line in minutes._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("cast" in line for line in filters)
+    assert sorted(r["minutes"] for r in minutes.collect()) == [2.0, 3.0, 4.0]
