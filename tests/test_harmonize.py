@@ -80,3 +80,11 @@ def test_second_sixty_is_no_time(spark):
     texts = ["6/1/2015 10:15:60", "2015-06-01 10:15:60", "6/1/2015 10:15:59", "6/1/2015 10:15"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_trip_timestamp(F.col("t")).alias("t")).collect()
     assert [r["t"] for r in rows] == [None, None, datetime(2015, 6, 1, 10, 15, 59), datetime(2015, 6, 1, 10, 15)]
+
+
+def test_us_times_are_split_from_one_reading_of_the_text(spark):
+    assert str(parse_trip_timestamp(F.col("the_text"))).count("the_text") <= 4
+    texts = {"7/1/2014 0:05": datetime(2014, 7, 1, 0, 5), "07/01/2014 13:05:09": datetime(2014, 7, 1, 13, 5, 9),
+             "2/30/2014 1:05": None, "7/1/2014 13:05:60": None, "7/1/2014 24:00": None, "13/1/2014 1:00": None}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_trip_timestamp(F.col("t")).alias("at"))
+    assert {r["t"]: r["at"] for r in found.collect()} == texts
