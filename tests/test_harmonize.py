@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from datetime import datetime
@@ -14,6 +15,7 @@ import brute
 from riderisk.functions.timeparse import parse_trip_timestamp
 from riderisk.plans import harmonize
 from riderisk.sources import tables
+from riderisk.sources.csv_lines import split_record
 
 TRIP_COLS = ("source_file", "csv_path", "line_no", "system", "yyyymm", "started_at", "ended_at",
              "start_station_name", "start_station_id", "end_station_name", "end_station_id",
@@ -88,3 +90,10 @@ def test_us_times_are_split_from_one_reading_of_the_text(spark):
              "2/30/2014 1:05": None, "7/1/2014 13:05:60": None, "7/1/2014 24:00": None, "13/1/2014 1:00": None}
     found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_trip_timestamp(F.col("t")).alias("at"))
     assert {r["t"]: r["at"] for r in found.collect()} == texts
+
+
+def test_fully_quoted_lines_split_like_any_other(spark):
+    """Made-up lines, some with commas or quotes inside their fields."""
+    lines = ['"a","b"', '"a,b","","c"', '""', '"",""', '"a""b","c"', '"a,""b"', '"x",y,"z"', '"a"', '",",","']
+    found = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string").select("i", split_record(F.col("line")).alias("f"))
+    assert {r["i"]: r["f"] for r in found.collect()} == {i: next(csv.reader([line])) for i, line in enumerate(lines)}
