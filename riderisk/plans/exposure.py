@@ -17,7 +17,7 @@ from riderisk.functions.timeparse import month_start, weekday_name
 from riderisk.operators import distributions
 from riderisk.plans import collisions as crash_plans
 from riderisk.plans import inputs, stations, trips as trip_plans
-from riderisk.session import stored
+from riderisk.session import computed_once, stored
 
 NIGHT_START_HOUR = 19
 NIGHT_END_HOUR = 5
@@ -171,7 +171,7 @@ def collision_bikes_on_road(trips: DataFrame, collisions: DataFrame) -> DataFram
     """
     change = F.explode(F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
                                F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change"))))
-    changes = trips.where(F.col("started_at") < F.col("ended_at")).select(change.alias("c")).select("c.at", "c.change")
+    changes = computed_once(trips, "started_at", "ended_at").where(F.col("started_at") < F.col("ended_at")).select(change.alias("c")).select("c.at", "c.change")
     asked = collisions.where(F.col("crash_ts").isNotNull()).select(F.col("crash_ts").alias("at"), F.lit(0).alias("change"))
     moments = stored(changes.unionByName(asked).groupBy("at").agg(F.sum("change").alias("change"))
                      .withColumn("day", F.to_date("at")))
