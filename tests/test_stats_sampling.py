@@ -132,6 +132,21 @@ def test_smallest_rows_equal_a_sort(spark):
         assert found.count() == min(n, 100)
 
 
+def test_first_trips_are_found_with_one_reading(spark):
+    """Made-up trips, each counted whenever it is read."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    trips = spark.range(50).selectExpr("'f' source_file", "'m' csv_path", "id line_no", "timestamp_ntz'2020-01-01' + make_dt_interval(id) started_at",
+                                       "'a' start_station_name", "'b' end_station_name", "1D start_lat", "2D end_lat")
+    assert trip_plans.trip_head_rows(trips.mapInPandas(counted, trips.schema), 20).count() == 20
+    assert seen.value == 50
+
+
 def test_minutes_are_not_computed_again_to_filter_them(spark):
     trips = spark.range(3).selectExpr("'f' source_file", "'m' csv_path", "id line_no", "try_cast(concat('2020-01-01 00:0', id) AS timestamp_ntz) started_at",
                                       "timestamp_ntz'2020-01-01 00:04:00' ended_at")
