@@ -110,3 +110,11 @@ def test_repeated_lines_are_one_trip(spark, tmp_path):
     found = ingest.trip_current(lines, str(tmp_path / "trips"))
     assert sorted((r["source_file"], r["line_no"], r["system"], r["yyyymm"], r["copies"]) for r in found.collect()) == [
         ("JC.zip", 2, "JC", "202102", 1), ("a.zip", 2, "NYC", "202103", 3), ("b.zip", 4, "NYC", "202102", 1)]
+
+
+def test_repeated_lines_are_counted_without_a_sort(spark):
+    lines = spark.createDataFrame([("a.zip", "202102.csv", i, line) for i, line in enumerate([HEADER, ROW, ROW], 1)],
+                                  "source_file string, csv_path string, line_no long, line string")
+    first = ingest.first_deliveries(harmonize.classified_trip_lines(lines))
+    assert "SortAggregate(key=[system" not in first._jdf.queryExecution().executedPlan().toString()
+    assert [(r["line_no"], r["copies"]) for r in first.collect()] == [(2, 2)]
