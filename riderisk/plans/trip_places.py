@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.plans import harmonize, inputs
-from riderisk.session import job_dir
+from riderisk.session import job_dir, stored
 
 LOG = logging.getLogger(__name__)
 BITS = 20  # for each coordinate: steps of 0.0002 and 0.0004 degrees
@@ -41,7 +41,8 @@ def store_by_place(trips: DataFrame, store: str, files: int | None = None) -> No
     """
     spark = trips.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = trips.select(*COLUMNS).withColumn("place", place_number(F.col("start_lat"), F.col("start_lng")))
+    # Ranges are drawn from a first pass over the rows, which would read all lines once more.
+    keyed = stored(trips.select(*COLUMNS).withColumn("place", place_number(F.col("start_lat"), F.col("start_lng"))))
     (keyed.repartitionByRange(files, "place", "source_file", "csv_path", "line_no").sortWithinPartitions("place").drop("place")
      .write.mode("overwrite").parquet(f"{store}/trips_by_place"))
     (spark.read.parquet(f"{store}/trips_by_place").groupBy(F.col("_metadata.file_path").alias("file"))

@@ -20,3 +20,16 @@ def test_area_equals_a_whole_search_and_reads_few_files(spark, sf001, tmp_path):
         assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
         if (south, north, west, east) == block:
             assert not want.isEmpty() and 0 < read <= total / 2
+
+
+def test_trips_are_read_once_to_store_them(spark, sf001, tmp_path):
+    trips = stored(inputs.trips(spark, sf001).select(*trip_places.COLUMNS))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    trip_places.store_by_place(trips.mapInArrow(counted, trips.schema), str(tmp_path), files=4)
+    assert seen.value == trips.count()
