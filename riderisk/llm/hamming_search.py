@@ -1,22 +1,25 @@
 """Exact nearest neighbours of binary codes by Hamming distance.
 
-Codes are cut into segments of 16 bits, and each segment's value is indexed.  A
-search looks up every value within a radius of the query's segments.  Once radius
-r has been searched in all m segments, no code at a distance of up to
-m * (r + 1) - 1 can have been missed, so a query is finished as soon as its k-th
-verified distance lies within that.  The others go on with the next radius.
+Codes are cut into segments, and each segment's value is indexed.  More codes get
+longer segments, so that a value has about as many codes in any table.  A search
+looks up every value within a radius of the query's segments.  Once radius r has
+been searched in all m segments, no code at a distance of up to m * (r + 1) - 1 can
+have been missed, so a query is finished as soon as its k-th verified distance lies
+within that.  The others go on with the next radius, which lets only codes through
+that are no further than the k-th found so far.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riderisk.session import checkpoint_dir, table_path
 
-SEGMENT_BITS = 16
+SHORTEST, LONGEST = 8, 22  # bits of a segment
 
 
 def sign_code(vector: Column, dimensions: int = 64) -> Column:
@@ -32,9 +35,43 @@ def sign_code(vector: Column, dimensions: int = 64) -> Column:
     return F.when(vector.isNotNull(), F.array(*words))
 
 
-def _segments(code: Column, words: int) -> list[Column]:
-    mask = F.lit((1 << SEGMENT_BITS) - 1)
-    return [F.shiftrightunsigned(code[w], shift).bitwiseAND(mask).cast("int") for w in range(words) for shift in range(0, 64, SEGMENT_BITS)]
+def segment_borders(codes: int) -> list[int]:
+    """Where to cut a 64-bit word, so that a segment has no more values than there are codes."""
+    longest = min(max(int(log2(max(codes, 1))), SHORTEST), LONGEST)
+    parts = -(-64 // longest)
+    return [64 * i // parts for i in range(parts + 1)]
+
+
+def _segments(code: Column, words: int, borders: list[int]) -> list[Column]:
+    return [F.shiftrightunsigned(code[w], start).bitwiseAND(F.lit((1 << end - start) - 1)).cast("int")
+            for w in range(words) for start, end in zip(borders, borders[1:])]
+
+
+def _probes(queries: DataFrame, words: int, borders: list[int], radius: int) -> DataFrame:
+    """The values that differ in ``radius`` bits from a query's segments, where these can hold a code within its bound.
+
+    If all segments of a code differ in ``radius`` bits or more, and the first j of m
+    in still more, its distance is at least m * radius + j.
+    """
+    widths = F.array(*[F.lit(end - start) for start, end in zip(borders, borders[1:])] * words)
+    segments = words * (len(borders) - 1)
+    probes = (queries.select("query", "bound", F.posexplode(F.array(*_segments(F.col("query"), words, borders))).alias("segment", "value"))
+              .where(F.col("segment") <= F.col("bound") - segments * radius).withColumn("width", widths[F.col("segment")]).withColumn("next", F.lit(0)))
+    for _ in range(radius):  # flip one more bit, above those flipped before
+        flipped = probes.where("next < width").withColumn("bit", F.explode(F.sequence("next", F.col("width") - 1)))
+        probes = flipped.select("query", "bound", "segment", F.expr("value ^ shiftleft(1, bit)").alias("value"), "width", (F.col("bit") + 1).alias("next"))
+    return probes.select("query", "bound", "segment", "value")
+
+
+def _candidates(queries: DataFrame, indexed: DataFrame, words: int, borders: list[int], radius: int) -> DataFrame:
+    """Codes within the queries' bounds whose closest segment differs in ``radius`` bits."""
+    distance = reduce(lambda a, b: a + b, [F.bit_count(F.col("query")[w].bitwiseXOR(F.col("code")[w])) for w in range(words)])
+    apart = [F.bit_count(a.bitwiseXOR(b)) for a, b in zip(_segments(F.col("query"), words, borders), _segments(F.col("code"), words, borders))]
+    # A code is taken where its closest segment meets, the first of equals, and so only once.
+    closest = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
+    return (_probes(queries, words, borders, radius).join(indexed, ["segment", "value"])
+            .where((distance <= F.col("bound")) & (closest == F.col("segment")))
+            .select("query", "code", "first_id", distance.alias("distance")))
 
 
 def search(codes: DataFrame, queries: DataFrame, k: int = 10, key: str = "id", code: str = "code", words: int = 1) -> DataFrame:
@@ -52,31 +89,25 @@ def search(codes: DataFrame, queries: DataFrame, k: int = 10, key: str = "id", c
     # Equal codes share one entry that keeps the k smallest keys, all that a result can hold.
     first = rows.withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k)
     entries = first.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
-    segments = 4 * words
-    indexed = entries.select(F.posexplode(F.array(*_segments(F.col("code"), words))).alias("segment", "value"), "code",
+    borders = segment_borders(entries.count())
+    segments, widest = words * (len(borders) - 1), max(end - start for start, end in zip(borders, borders[1:]))
+    indexed = entries.select(F.posexplode(F.array(*_segments(F.col("code"), words, borders))).alias("segment", "value"), "code",
                              F.col("ids")[0].alias("first_id"))
-    open_queries = asked.select("query").distinct().checkpoint()
+    open_queries = asked.select("query").distinct().withColumn("bound", F.lit(64 * words)).checkpoint()
     found = finished = None
-    for radius in range(SEGMENT_BITS + 1):
-        masks = F.filter(F.sequence(F.lit(0), F.lit((1 << SEGMENT_BITS) - 1)), lambda m: F.bit_count(m) == radius)
-        probes = (open_queries.select("query", F.posexplode(F.array(*_segments(F.col("query"), words))).alias("segment", "own"))
-                  .select("query", "segment", F.explode(masks).alias("mask"), "own")
-                  .select("query", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value")))
-        met = probes.join(indexed, ["segment", "value"])
-        apart = [F.bit_count(a.bitwiseXOR(b)) for a, b in zip(_segments(F.col("query"), words), _segments(F.col("code"), words))]
-        # A code is taken where its closest segment meets, the first of equals, and so only once.
-        closest = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
-        distance = reduce(lambda a, b: a + b, apart)
-        new = met.where(closest == F.col("segment")).select("query", "code", "first_id", distance.alias("distance"))
+    for radius in range(widest + 1):
+        new = _candidates(open_queries, indexed, words, borders, radius)
         every = new if found is None else new.unionByName(found)
         order = Window.partitionBy("query").orderBy("distance", "first_id")
         found = every.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).drop("n").checkpoint()
         covered = segments * (radius + 1) - 1
         state = found.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("furthest"))
-        done = state.where((F.col("n") >= k) & (F.col("furthest") <= covered)) if radius < SEGMENT_BITS else open_queries
+        done = state.where((F.col("n") >= k) & (F.col("furthest") <= covered)) if radius < widest else open_queries
         settled = found.join(done.select("query"), "query", "left_semi")
         finished = settled if finished is None else finished.unionByName(settled)
-        open_queries = open_queries.join(done.select("query"), "query", "left_anti").checkpoint()
+        bounds = state.where(F.col("n") >= k).select("query", "furthest")
+        open_queries = (open_queries.join(done.select("query"), "query", "left_anti").join(bounds, "query", "left")
+                        .select("query", F.coalesce("furthest", "bound").alias("bound")).checkpoint())
         if open_queries.isEmpty():
             break
         found = found.join(open_queries, "query", "left_semi")

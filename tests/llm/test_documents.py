@@ -148,3 +148,28 @@ def test_nearest_codes_equal_brute_force(spark):
         expected = sorted(((signs != signs[query]).sum(axis=1)[i], i) for i in range(len(signs)))[:7]
         own = sorted((r["rank"], r["distance"], r["neighbour_id"]) for r in found if r["query_id"] == query)
         assert [(d, i) for _, d, i in own] == expected
+
+
+def test_candidates_grow_with_the_queries(spark, monkeypatch):
+    """Random codes: four times the codes and queries bring about four times the candidates, not sixteen times."""
+    rng = np.random.default_rng(5)
+    candidates, taken = hamming_search._candidates, []
+
+    def counted(*args):
+        new = candidates(*args)
+        taken.append(new.count())
+        return new
+
+    monkeypatch.setattr(hamming_search, "_candidates", counted)
+    totals = []
+    for size in (4000, 16000):
+        taken.clear()
+        values = rng.integers(-2 ** 63, 2 ** 63, size)
+        codes = spark.createDataFrame([(i, [v]) for i, v in enumerate(values.tolist())], "id long, code array<long>")
+        found = hamming_search.search(codes, codes.where("id % 100 = 0"), k=10).collect()
+        for query in (0, 300, 3900):
+            apart = np.bitwise_count((values ^ values[query]).view(np.uint64))
+            own = sorted((r["rank"], r["distance"], r["neighbour_id"]) for r in found if r["query_id"] == query)
+            assert [(d, i) for _, d, i in own] == sorted(zip(apart.tolist(), range(size)))[:10]
+        totals.append(sum(taken))
+    assert totals[1] < 6 * totals[0]
