@@ -8,11 +8,11 @@ Long documents need only a few darts from each region, so a signature costs litt
 more than reading the text.
 
 Signatures are cut into bands.  Documents that share a band meet: each first with
-the likeliest of its bands' first members and then, while a band still has documents
-that nothing links, with more; a group whose members are linked needs no more pairs.
-Four bits of every coordinate travel with the documents, so that only pairs whose
-signatures allow the least similarity leave the join.  These are compared exactly,
-and linked documents form a class.
+the likeliest of its bands' first members, by four bits of every coordinate that
+travel with the documents.  Where a band then still has documents that nothing links,
+all its members are compared with each other, a bounded part of them in a task at a
+time, which counts their common elements by matrix products and returns no more links
+than it has documents.  All comparisons are exact, and linked documents form a class.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.llm.batches import pieces
@@ -37,6 +37,10 @@ COORDINATES = BANDS * ROWS
 # Of a pair at the least similarity, 22.5 of the coordinates' four bits differ on average; more than 40 with a chance of 0.0001.
 MOST_DIFFERENT = 40
 DARTS = COORDINATES * (np.log(COORDINATES) + 5)  # expected for a document; a coordinate stays empty in one of 150
+PIECE_BYTES = 1 << 18  # of text signed at once; the darts take many times as much memory
+ID_BITS = 1 << 24  # of the filter for documents whose regions are needed
+PART_BYTES = 1 << 22  # of a band's members that are compared with another such part
+MEMBER_BYTES = 1 << 12  # that a member counts for besides its regions, so a part has at most 1024
 
 
 def regions(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +122,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 words = [folded_units(text or "") for text in piece.column("text").to_pylist()]
                 found = signatures(*regions(words))
                 bands = mixed((found.reshape(-1, BANDS, ROWS) * odd).sum(axis=2, dtype=np.uint64))
@@ -133,12 +137,12 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 def _regions_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id`` and the sorted regions, as packed 32-bit hashes, of at least the wanted documents."""
-    known = broadcast_filter(wanted, F.col("id"))
+    known = broadcast_filter(wanted, F.col("id"), ID_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(known.value, batch.column("id").to_numpy())))
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 region, counts = regions([folded_units(text or "") for text in piece.column("text").to_pylist()])
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
@@ -167,6 +171,93 @@ def _similar(pairs: DataFrame, known: DataFrame) -> DataFrame:
             .select("id", "hub", "one", "two").mapInArrow(run, "id bigint, hub bigint"))
 
 
+def common_regions(members: list[np.ndarray]) -> np.ndarray:
+    """How many regions each two of the members have in common."""
+    n = len(members)
+    member = np.repeat(np.arange(n), [len(m) for m in members])
+    region = np.concatenate(members)
+    order = np.argsort(region, kind="stable")
+    member, region = member[order], region[order]
+    starts = np.flatnonzero(np.diff(region, prepend=region[:1] - np.uint32(1)))
+    sizes = np.diff(starts, append=len(region))
+    common = np.zeros((n, n), np.float32)
+    # Regions of few members are counted pair by pair, the others by products of member-region matrices.
+    few = n // 16
+    size = np.repeat(sizes, sizes)
+    place = np.arange(len(region)) - np.repeat(starts, sizes)
+    rare = np.flatnonzero((size > 1) & (size <= few))
+    for step in range(1, few):
+        rare = rare[place[rare] + step < size[rare]]
+        if not len(rare):
+            break
+        np.add.at(common, (member[rare], member[rare + step]), 1)
+    common += common.T
+    frequent = (size > 1) & (size > few)
+    member, column = member[frequent], np.repeat(np.arange(len(sizes)), sizes)[frequent]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0)
+    width = max(1, (1 << 21) // n)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        holds = np.zeros((n, min(width, int(column[-1]) + 1 - first)), np.float32)
+        holds[member[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def new_links(members: list[np.ndarray], component: np.ndarray) -> list[tuple[int, int]]:
+    """Places of similar members that join all components which any similar members join."""
+    sizes = np.array([len(m) for m in members], np.float64)
+    _, group = np.unique(component, return_inverse=True)
+    common = common_regions(members)
+    found = []
+    for i in range(len(members)):
+        near = common[i, :i] >= SIMILARITY * (sizes[i] + sizes[:i] - common[i, :i]) - 1e-9
+        for j in np.flatnonzero(near & (group[:i] != group[i])).tolist():
+            if group[i] != group[j]:
+                group[group == group[j]] = group[i]
+                found.append((i, j))
+    return found
+
+
+def _links_within(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Links between the components of each band, from comparing all its members.
+
+    Takes ``id, band, component``.  A large band is dealt into parts, and each two of
+    them meet in a task of their own.
+    """
+    parts = members.join(known.select("id", "size"), "id").groupBy("band").agg(
+        F.ceil(F.sum(F.col("size") + MEMBER_BYTES) / PART_BYTES).cast("int").alias("parts"),
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("all")).dropDuplicates(["n", "all"])  # bands with the same members count once
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own")))
+    dealt = (members.join(parts, "band").withColumn("own", own).withColumn("other", F.explode(others))
+             .select("band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "component")
+             .join(known.select("id", "regions"), "id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, ids, component, members = None, [], [], []
+
+        def links() -> pa.RecordBatch:
+            found = new_links(members, np.array(component)) if len(set(component)) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.int64()), pa.array([ids[j] for _, j in found], pa.int64())], ["id", "hub"])
+
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("band", "one", "two", "id", "component")]
+            for row, (*here, key, label) in enumerate(zip(*columns)):
+                if here != meeting:
+                    if ids:
+                        yield links()
+                    meeting, ids, component, members = here, [], [], []
+                ids.append(key)
+                component.append(label)
+                members.append(np.frombuffer(batch.column("regions")[row].as_py(), np.uint32))
+        if ids:
+            yield links()
+
+    keys = ["band", "one", "two"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "id bigint, hub bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that it is linked to by any path.
 
@@ -195,8 +286,8 @@ def _links(classes: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of bands that still hold more than one class, with their classes."""
-    known = (members.select("id", "band", "sketch").join(classes, "id", "left")
-             .select("id", "band", "sketch", F.coalesce("component", "id").alias("component")))
+    known = (members.select("id", "band").join(classes, "id", "left")
+             .select("id", "band", F.coalesce("component", "id").alias("component")))
     split = known.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return known.join(split.select("band"), "band", "left_semi").checkpoint()
 
@@ -247,26 +338,17 @@ def _classes(texts: DataFrame) -> DataFrame:
     met = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     members = members.join(met.select("band"), "band", "left_semi").dropDuplicates(["id", "band"]).checkpoint()
     features = new_run_dir(spark, "near-duplicate-regions")
-    _regions_of(texts, members.select("id").distinct()).write.parquet(features)
+    _regions_of(texts, members.select("id").distinct()).withColumn("size", F.length("regions")).write.parquet(features)
     known = spark.read.parquet(features)
     copies = signed.join(content.select("content", "first"), "content").select("id", F.col("first").alias("hub"))
     # First compare each document with the likeliest of its bands' first members, which links most of a large group.
     first = members.groupBy("band").agg(F.min_by(F.struct(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "id").alias("first")).select("band", "first.*")
     near = (members.join(first, "band").where("id != hub").withColumn("different", _different("sketch", "hub_sketch"))
             .where(F.col("different") <= MOST_DIFFERENT).groupBy("id").agg(F.min(F.struct("different", "hub"))["hub"].alias("hub")))
-    classes, hubs = components(_similar(near, known)), 4
-    while True:
-        members = _unsettled(members, classes)
-        if members.isEmpty():
-            break
-        order = Window.partitionBy("band").orderBy("id")
-        chosen = members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= hubs)
-        right = chosen.select("band", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("sketch").alias("hub_sketch"))
-        pairs = (members.join(right, "band").where("id > hub AND component != hub_component")
-                 .where(_different("sketch", "hub_sketch") <= MOST_DIFFERENT).select("id", "hub").distinct())
-        classes = components(_links(classes).union(_similar(pairs, known)))
-        members = members.join(chosen.select("id", "band"), ["id", "band"], "left_anti")  # these have met all others
-        hubs *= 16
+    classes = components(_similar(near, known))
+    unsettled = _unsettled(members, classes)
+    if not unsettled.isEmpty():
+        classes = components(_links(classes).union(_links_within(unsettled, known)))
     return (copies.join(classes.withColumnRenamed("id", "hub"), "hub", "left")
             .select("id", F.coalesce("component", "hub").alias("class_id")))
 

@@ -41,6 +41,28 @@ def _similar(a: Counter, b: Counter) -> bool:
     return common >= 0.8 * (sum(a.values()) + sum(b.values()) - common) - 1e-9
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 22, 1 << 17])
+def test_a_crowded_band_gives_few_links(spark, monkeypatch, part_bytes):
+    """Made-up members of one band, many of them similar: the links join the same classes as all similar pairs do."""
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", part_bytes)
+    rng = np.random.default_rng(6)
+    members = [np.unique(np.concatenate([rng.choice(80, 76, replace=False), rng.integers(1000, 9999, rng.integers(0, 30))])).astype(np.uint32) for _ in range(150)]
+    known = spark.createDataFrame([(i, bytearray(m.tobytes())) for i, m in enumerate(members)], "id long, regions binary").selectExpr("*", "length(regions) AS size")
+    band = spark.range(150).selectExpr("id", "7L AS band", "id AS component")
+    links = near_duplicates._links_within(band, known).collect()
+    pairs = [(a, b) for a, b in itertools.combinations(range(150), 2)
+             if (both := len(np.intersect1d(members[a], members[b]))) >= 0.8 * (len(members[a]) + len(members[b]) - both) - 1e-9]
+
+    def classes(found):
+        label = list(range(150))
+        for a, b in found:
+            label = [label[a] if c == label[b] else c for c in label]
+        return {frozenset(i for i in range(150) if label[i] == c) for c in label}
+
+    assert classes([(r["id"], r["hub"]) for r in links]) == classes(pairs)
+    assert 1 < len(classes(pairs)) < 150 and len(links) < (150 if part_bytes > 1 << 20 else len(pairs))
+
+
 def test_near_duplicate_classes(make_docs, mixed_texts):
     base = [f"w{i}" for i in range(200)]
     chain = [" ".join(base[i:i + 150]) for i in range(0, 50, 8)]  # neighbours are similar, the ends are not
