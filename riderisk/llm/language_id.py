@@ -30,6 +30,7 @@ LEAST_TEXT = 2 * EXCERPT  # characters a language is learnt from; one odd text c
 LEAST_SHARE = 0.001  # of the documents, which is enough in a corpus too small for that much text
 TEXTS_AT_ONCE = 200  # whose trigrams are counted together
 LANGUAGES_AT_ONCE = 16  # whose trigram tables are read together
+PIECE_BYTES = 1 << 18  # of text scored at once; each character takes a row of the trigram table
 TEXT_WEIGHT = 60.0  # trigrams of one text that count as independent
 PRIOR_WEIGHT = 20.0  # documents that a parent's prior is worth
 LEAST_CONFIDENCE = 0.5
@@ -125,7 +126,7 @@ def add_text_evidence(docs: DataFrame, text: str, model: TextModel) -> DataFrame
 
         return work
 
-    return add_columns(docs, text, [T.StructField("text_evidence", T.ArrayType(T.DoubleType()))], prepare)
+    return add_columns(docs, text, [T.StructField("text_evidence", T.ArrayType(T.DoubleType()))], prepare, PIECE_BYTES)
 
 
 def _smoothed(counts: DataFrame, keys: list[str], parent: DataFrame, parent_keys: list[str]) -> DataFrame:
