@@ -40,17 +40,20 @@ def add_columns(frame: DataFrame, text: str, fields: list[T.StructField],
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in frame.schema.fields if f.name.lower() not in new]
-    source = frame.withColumn("__text", frame[text].cast("string"))
     names = [f.name for f in kept]
+    # A text that stays in the result is not sent to Python a second time.
+    sent = any(f.name == text and isinstance(f.dataType, T.StringType) for f in kept)
+    column = text if sent else "__text"
+    source = frame if sent else frame.withColumn(column, frame[text].cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
-            for piece in pieces(batch, "__text", most_bytes):
-                texts = [t or "" for t in piece.column("__text").to_pylist()]
+            for piece in pieces(batch, column, most_bytes):
+                texts = [t or "" for t in piece.column(column).to_pylist()]
                 columns = [piece.column(n) for n in names] + work(texts)
                 yield pa.RecordBatch.from_arrays(columns, names + [f.name for f in fields])
         if finish:
             finish()
 
-    return source.select(*[source[n] for n in names], "__text").mapInArrow(run, T.StructType(kept + fields))
+    return source.select(*[source[n] for n in names], *([] if sent else [column])).mapInArrow(run, T.StructType(kept + fields))

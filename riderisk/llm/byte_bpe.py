@@ -41,7 +41,6 @@ LETTER, SINGLE, DOUBLE, NUMBER, OTHER, QUOTE, GLUE, BREAK, INNER, RESET = range(
 START, WORD, DIGITS, SIGNS, BLANK, SPACES, APOSTROPHE, HALF = range(8)
 
 ROW = 16  # entries in a row of the automaton's tables
-BORDER = 0xFF  # stands between words; no UTF-8 text has this byte
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -131,8 +130,8 @@ def _code_points() -> np.ndarray:
     return kinds
 
 
-def split_words(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
-    """All words of the texts in order, as UTF-8, and each text's number of words.
+def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, as a binary array of UTF-8, and each text's number of words.
 
     An empty text has one empty word.
 
@@ -158,9 +157,13 @@ def split_words(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     data = np.frombuffer(joined.encode(), np.uint8)
     at = np.arange(len(data)) if len(data) == len(points) else np.flatnonzero((data & 0xC0) != 0x80)
-    marked = np.insert(data, at[cuts], BORDER)
-    marked[at[ends] + np.searchsorted(cuts, ends)] = BORDER
-    return marked[:-1].tobytes().split(bytes([BORDER])), np.diff(np.searchsorted(cuts, ends), prepend=0) + 1
+    # The words lie side by side once the mark after each text is gone.
+    before = np.searchsorted(cuts, ends)
+    text = np.repeat(np.arange(len(ends)), np.diff(before, prepend=0))
+    borders = np.insert(at[cuts] - text, before, at[ends] - np.arange(len(ends)))
+    offsets = np.concatenate([[0], borders]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(borders), [None, pa.py_buffer(offsets), pa.py_buffer("".join(texts).encode())])
+    return words, np.diff(before, prepend=0) + 1
 
 
 class PairMerger:
@@ -168,11 +171,13 @@ class PairMerger:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.none = ranks, max(ranks.values()) + 1
+        self.whole = {word: array("I", [rank]).tobytes() for word, rank in ranks.items()} | {b"": b""}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         pairs = {ranks[s[:i]] * self.none + ranks[s[i:]]: rank for s, rank in ranks.items()
                  for i in range(1, len(s)) if s[:i] in ranks and s[i:] in ranks}
         self.keys = np.array(sorted(pairs))
         self.merged = np.array([pairs[k] for k in self.keys.tolist()])
+        self.first = self._rank(np.repeat(self.single, 256), np.tile(self.single, 256))  # of any two bytes
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.none + right
@@ -181,16 +186,19 @@ class PairMerger:
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
         """Each word's ids, packed: the pair of lowest rank merges first, the leftmost of equals."""
-        whole = [self.ranks.get(word) for word in words]
-        short = [i for i, word in enumerate(words) if whole[i] is None and 0 < len(word) <= LONG_WORD]
-        packed = [b"" if not word else array("I", [rank] if rank is not None else _merge_long(word, self.ranks)
-                                             if len(word) > LONG_WORD else []).tobytes() for word, rank in zip(words, whole)]
+        packed = list(map(self.whole.get, words))
+        short = [i for i, ids in enumerate(packed) if ids is None]
+        for i in [i for i in short if len(words[i]) > LONG_WORD]:
+            packed[i] = array("I", _merge_long(words[i], self.ranks)).tobytes()
+        short = [i for i in short if packed[i] is None]
+        merging = [words[i] for i in short]
         done_words, done_parts = [], []
-        parts = self.single[np.frombuffer(b"".join([words[i] for i in short]), np.uint8)]
-        word = np.repeat(np.arange(len(short)), [len(words[i]) for i in short])
+        data = np.frombuffer(b"".join(merging), np.uint8)
+        parts = self.single[data]
+        word = np.repeat(np.arange(len(short)), np.fromiter(map(len, merging), np.int64, len(merging)))
         rank = np.full(len(parts), self.none)
         inside = np.flatnonzero(word[1:] == word[:-1])
-        rank[inside] = self._rank(parts[inside], parts[inside + 1])
+        rank[inside] = self.first[data[inside].astype(np.intp) * 256 + data[inside + 1]]
         while len(parts):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
@@ -256,20 +264,26 @@ class WordCache:
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = CACHED_WORDS):
         self.encode, self.most, self.known = encode, most, {}
 
-    def ids(self, words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and where each text's ids end."""
-        distinct = set(words)
-        new = list(distinct - self.known.keys())
+        coded = words.dictionary_encode()  # so that each different word is looked up once
+        distinct, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        new = [word for word in distinct if word not in self.known]
         if len(self.known) + len(new) > self.most:
             self.known.clear()
-            new = list(distinct)
+            new = distinct
         self.known.update(zip(new, self.encode(new)))
-        found = list(map(self.known.__getitem__, words))
+        found = list(map(self.known.__getitem__, distinct))
         for word in new:
             if len(word) > LONG_WORD:
                 del self.known[word]
-        tokens = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // 4
-        return np.frombuffer(b"".join(found), np.uint32), tokens[np.cumsum(counts) - 1]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        sizes = sizes[place]
+        ends = np.cumsum(sizes)
+        source = np.repeat(starts[place] - ends + sizes, sizes)
+        source += np.arange(len(source))
+        return np.frombuffer(b"".join(found), np.uint32)[source], ends[np.cumsum(counts) - 1]
 
 
 class Codec:

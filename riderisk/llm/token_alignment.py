@@ -52,7 +52,7 @@ class Vocabulary:
         self.name = pa.array(map(str, range(len(tokens))), pa.string())
 
     def tokens(self, stretches: list[bytes]) -> pa.ListArray:
-        ids, ends = self.ids.ids(stretches, np.ones(len(stretches), np.int64))
+        ids, ends = self.ids.ids(pa.array(stretches, pa.binary()), np.ones(len(stretches), np.int64))
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 

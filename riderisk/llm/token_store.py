@@ -190,7 +190,9 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, key: st
     staged = new_run_dir(spark, "token-ids")
     small = tokenizers.Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16
     integer = "<u2" if small else "<u4"
-    tokens = tokenize(docs.select(docs[key].cast("bigint").alias("key"), docs[text].alias("text")), "text", tokenizer_file, end_id, integer)
+    # Under the name of the ids the text is replaced by them and doesn't come back from Python.
+    texts = docs.select(docs[key].cast("bigint").alias("key"), docs[text].alias("token_bytes"))
+    tokens = tokenize(texts, "token_bytes", tokenizer_file, end_id, integer)
     tokens.select("key", F.col("token_bytes").alias("ids")).write.parquet(staged)
     ids = spark.read.parquet(staged)
     counts = _count_ids(ids.select("ids"), integer).orderBy("id").toPandas()  # a row for each id of the vocabulary at most

@@ -34,6 +34,21 @@ def test_encoding_equals_the_library(library):
         assert codec.decode(ids[start:end], offsets[start:end]) == text.encode()
 
 
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    cache = byte_bpe.WordCache(byte_bpe.load_codec(byte_bpe.default_ranks()).cache.encode)
+    cache.known = Counted()
+    ids, ends = cache.ids(*byte_bpe.split_words([" the" * 500, "", " the" * 300]))
+    assert cache.known.asked == 2  # the word and the empty text's
+    assert (len(set(ids.tolist())), ends.tolist()) == (1, [500, 500, 800])
+
+
 def test_documents_decode_to_their_texts(make_docs, mixed_texts, library):
     encoded = byte_bpe.encode_documents(make_docs(mixed_texts, "token_ids"))
     assert {r["doc_id"]: r["token_ids"] for r in encoded.collect()} == {i: library.encode_ordinary(t or "") for i, t in enumerate(mixed_texts)}
