@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import brute
 from riderisk.plans import ingest, models, stations
@@ -50,6 +51,17 @@ def test_archive_ingest_rerun_adds_nothing(spark, sf01):
     assert stored == sum(r["row_count"] for r in first)
 
 
+def test_wide_rows_are_written_by_code_that_the_jvm_compiles(spark, monkeypatch, tmp_path):
+    key, limits = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(key)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (limits.append(spark.conf.get(key)), write(self, *a, **k))[1])
+    lines = spark.createDataFrame([("a.zip", "201607.csv", 1, "starttime,stoptime"), ("a.zip", "201607.csv", 2, "2016-07-01 00:00:00,")],
+                                  "source_file string, csv_path string, line_no long, line string")
+    assert ingest.trip_master_rebuild(lines, f"{tmp_path}/master").count() == 1
+    assert limits == ["8000"] and spark.conf.get(key) == before
+
+
 def test_restart_equals_one_run(spark, sf01):
     lines, manifest = tables.trip_lines(spark, sf01), tables.ingest_manifest(spark, sf01)
     restarted = {r["table_name"]: (r["members"], r["data_rows"])
