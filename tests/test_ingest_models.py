@@ -51,6 +51,16 @@ def test_archive_ingest_rerun_adds_nothing(spark, sf01):
     assert stored == sum(r["row_count"] for r in first)
 
 
+def test_more_members_take_no_more_batches(spark, monkeypatch):
+    rows = [(f"{i:03}.zip", f"{i:03}-201607.csv", n, line) for i in range(50) for n, line in ((1, "starttime"), (2, "x"))]
+    lines = spark.createDataFrame(rows, "source_file string, csv_path string, line_no long, line string")
+    loaded = []
+    monkeypatch.setattr(ingest, "load_members", lambda batch, *_, **__: loaded.append(sorted(r["source_file"] for r in batch.collect())))
+    ingest.trip_archive_ingest(lines, _store(), batch_members=2)
+    assert len(loaded) <= ingest.MOST_BATCHES
+    assert sorted(name for batch in loaded for name in batch) == sorted(row[0] for row in rows)
+
+
 def test_wide_rows_are_written_by_code_that_the_jvm_compiles(spark, monkeypatch, tmp_path):
     key, limits = "spark.sql.codegen.hugeMethodLimit", []
     before = spark.conf.get(key)
