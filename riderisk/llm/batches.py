@@ -55,5 +55,6 @@ def add_columns(frame: DataFrame, text: str, fields: list[T.StructField],
                 yield pa.RecordBatch.from_arrays(columns, names + [f.name for f in fields])
         if finish:
             finish()
+        pa.default_memory_pool().release_unused()  # else the worker keeps it through the tasks of later stages
 
     return source.select(*[source[n] for n in names], *([] if sent else [column])).mapInArrow(run, T.StructType(kept + fields))

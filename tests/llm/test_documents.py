@@ -8,9 +8,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riderisk.llm import chat_format, compression_quality, hamming_search, language_id, warc
+from riderisk.llm.batches import add_columns
 
 
 def test_quality_scores_hold_out_accuracy(spark, sf01):
@@ -173,3 +176,13 @@ def test_candidates_grow_with_the_queries(spark, monkeypatch):
             assert [(d, i) for _, d, i in own] == sorted(zip(apart.tolist(), range(size)))[:10]
         totals.append(sum(taken))
     assert totals[1] < 6 * totals[0]
+
+
+def test_a_text_that_stays_is_sent_to_python_once(make_docs, mixed_texts):
+    def sizes():
+        return lambda texts: [pa.array([len(text) for text in texts], pa.int64())]
+
+    docs = make_docs(mixed_texts)
+    found = add_columns(docs, "text", [T.StructField("size", T.LongType())], sizes)
+    assert "__text" not in found._jdf.queryExecution().toString()
+    assert sorted((r["text"] or "", r["size"]) for r in found.collect()) == sorted((t or "", len(t or "")) for t in mixed_texts)
