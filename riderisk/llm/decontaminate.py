@@ -10,7 +10,7 @@ sampled suffix, and overlapping occurrences merge into spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from riderisk.llm.batches import add_columns
 from riderisk.llm.warc import open_folder
-from riderisk.llm.words import FOLDED_WORD, cut_words, folded_words, merge_spans
+from riderisk.llm.words import FOLDED_WORD, folded_words, merge_spans, without_spans
 from riderisk.session import new_run_dir, table_path
 
 PHRASE_WORDS = 10
@@ -171,7 +171,10 @@ class Phrases:
         return phrase, place - offset[stretch] + starts[stretch]
 
 
-def _search(texts: list[str], phrase_sets: Iterator[Phrases]) -> list[tuple[int, list[tuple[int, int]], list[str]]]:
+Found = list[tuple[int, list[tuple[int, int]], list[str]]]
+
+
+def _search(texts: list[str], phrase_sets: Iterator[Phrases]) -> Found:
     """For each text its number of words, merged spans of hit words, and the items found."""
     sizes = np.zeros(len(texts), np.int64)
     spans, items = [[] for _ in texts], [set() for _ in texts]
@@ -191,18 +194,12 @@ def _search(texts: list[str], phrase_sets: Iterator[Phrases]) -> list[tuple[int,
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-                            item_text: str = "text") -> DataFrame:
-    """Append ``n_words``, ``hit_spans`` and ``hit_items`` to documents.
+def _searcher(benchmark: DataFrame, item: str, item_text: str, columns: Callable[[list[str], Found], list[pa.Array]]) -> Callable:
+    """What ``add_columns`` prepares in each task: search texts and make columns of what is found.
 
-    A span counts words from 0 and excludes its end; ``hit_items`` are the keys,
-    as text and sorted, of the items with a phrase in the document.  An item of
-    fewer than ten words is one phrase; one without words has none, and neither
-    has a NULL text.  Items with equal keys count as one, a NULL key as ``""``.
     The items are stored once and read by every task a block at a time.
     """
-    spark = docs.sparkSession
-    stored = new_run_dir(spark, "benchmark-items")
+    stored = new_run_dir(benchmark.sparkSession, "benchmark-items")
     benchmark.select(F.coalesce(benchmark[item].cast("string"), F.lit("")).alias("item"),
                      F.coalesce(benchmark[item_text].cast("string"), F.lit("")).alias("text")).distinct().write.parquet(stored)
 
@@ -220,27 +217,42 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
                 kept.append(Phrases(list(zip(*source.to_table().to_pydict().values()))))
             yield kept[0]
 
-        def work(texts: list[str]) -> list[pa.Array]:
-            found = _search(texts, blocks())
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            return [pa.array([n for n, _, _ in found], pa.int64()),
-                    pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found], kind),
-                    pa.array([items for _, _, items in found], pa.list_(pa.string()))]
+        return lambda texts: columns(texts, _search(texts, blocks()))
 
-        return work
+    return prepare
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                            item_text: str = "text") -> DataFrame:
+    """Append ``n_words``, ``hit_spans`` and ``hit_items`` to documents.
+
+    A span counts words from 0 and excludes its end; ``hit_items`` are the keys,
+    as text and sorted, of the items with a phrase in the document.  An item of
+    fewer than ten words is one phrase; one without words has none, and neither
+    has a NULL text.  Items with equal keys count as one, a NULL key as ``""``.
+    """
+    def columns(texts: list[str], found: Found) -> list[pa.Array]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return [pa.array([n for n, _, _ in found], pa.int64()),
+                pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found], kind),
+                pa.array([items for _, _, items in found], pa.list_(pa.string()))]
 
     fields = [T.StructField("n_words", T.LongType()), T.StructField("hit_spans", SPANS),
               T.StructField("hit_items", T.ArrayType(T.StringType()))]
-    return add_columns(docs, text, fields, prepare, SHARD_BYTES)
+    return add_columns(docs, text, fields, _searcher(benchmark, item, item_text, columns), SHARD_BYTES)
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Cut every benchmark passage out of the texts; no document is dropped.
 
-    Only the text changes.
+    Only the text changes.  Passages are found and cut in one pass, so that a task
+    needs one Python worker: a second one would stay and hold memory afterwards.
     """
-    found = find_benchmark_passages(docs, benchmark, text)
-    return cut_words(found, text, "hit_spans", FOLDED_WORD).select(*docs.columns)
+    def columns(texts: list[str], found: Found) -> list[pa.Array]:
+        return [pa.array([without_spans(t, spans, FOLDED_WORD) if spans else None for t, (_, spans, _) in zip(texts, found)], pa.string())]
+
+    cut = add_columns(docs, text, [T.StructField("__cut", T.StringType())], _searcher(benchmark, "item_id", "text", columns), SHARD_BYTES)
+    return cut.withColumn(text, F.coalesce("__cut", text)).select(*docs.columns)
 
 
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

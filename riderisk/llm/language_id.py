@@ -85,7 +85,8 @@ def learn_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
     languages = tuple(sorted(different))
     if not languages:
         return TextModel((), np.zeros((BUCKETS, 0), np.float32))
-    shares = docs.sparkSession.createDataFrame([(k, SAMPLE_PER_LANGUAGE / n) for k, n in different.items()], "language string, share double")
+    # Arrow tables reach Spark without a Python task; its workers would be of another kind than those that read the texts, and stay.
+    shares = docs.sparkSession.createDataFrame(pa.table({"language": list(different), "share": [SAMPLE_PER_LANGUAGE / n for n in different.values()]}))
     place = F.shiftrightunsigned("hash", 11) * 2.0 ** -53  # evenly spread from 0 to 1
     sample = rows.join(F.broadcast(shares), "language").where(place < F.col("share")).dropDuplicates(["language", "hash"])
 
@@ -180,7 +181,7 @@ def identify(docs: DataFrame, text: str = "text", declared: str | None = "lang",
     for row in counts.where(learnt).groupBy("__declared", "best").agg(F.sum("n").alias("n")).collect():
         matrix[number[row["__declared"]], row["best"]] += row["n"]
     matrix = np.log(matrix / matrix.sum(axis=0))
-    declares = docs.sparkSession.createDataFrame(list(zip(model.languages, matrix.tolist())), "__declared string, __declares array<double>")
+    declares = docs.sparkSession.createDataFrame(pa.table({"__declared": list(model.languages), "__declares": matrix.tolist()}))
     fused = (scored.withColumn("__suffix", F.coalesce("__suffix", F.lit(""))).withColumn("__host", F.coalesce("__host", F.lit("")))
              .join(F.broadcast(declares), "__declared", "left").join(by_host, ["__suffix", "__host"], "left"))
     declared_by = F.coalesce("__declares", F.array_repeat(F.lit(0.0), n))

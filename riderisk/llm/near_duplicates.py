@@ -333,10 +333,11 @@ def _classes(texts: DataFrame) -> DataFrame:
     _signed(texts).write.parquet(stored)
     signed = spark.read.parquet(stored)
     # One document stands for all with the same words.
-    content = signed.groupBy("content").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-    members = content.where("bands IS NOT NULL").select(F.col("first").alias("id"), F.explode("bands").alias("band"), "sketch")
+    content = signed.groupBy("content").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    members = content.where("bands IS NOT NULL").select(F.col("first").alias("id"), F.explode(F.array_distinct("bands")).alias("band"))
     met = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    members = members.join(met.select("band"), "band", "left_semi").dropDuplicates(["id", "band"]).checkpoint()
+    # Most bands have one document, so sketches are added only to what is left.
+    members = members.join(met.select("band"), "band", "left_semi").join(signed.select("id", "sketch"), "id").checkpoint()
     features = new_run_dir(spark, "near-duplicate-regions")
     _regions_of(texts, members.select("id").distinct()).withColumn("size", F.length("regions")).write.parquet(features)
     known = spark.read.parquet(features)

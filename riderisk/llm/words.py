@@ -79,6 +79,16 @@ def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return merged
 
 
+def without_spans(text: str, spans: list[tuple[int, int]], word: regex.Pattern) -> str:
+    """Cut merged spans of words out of a text, with what stands between those words."""
+    places = [m.span() for m in word.finditer(text)]
+    parts, last = [], 0
+    for start, end in spans:
+        parts.append(text[last:places[start][0]])
+        last = places[end - 1][1]
+    return "".join(parts) + text[last:]
+
+
 def cut_words(frame: DataFrame, text: str, spans: str, word: regex.Pattern) -> DataFrame:
     """Cut spans of words out of the texts, with what stands between those words.
 
@@ -97,12 +107,7 @@ def cut_words(frame: DataFrame, text: str, spans: str, word: regex.Pattern) -> D
                     merged = merge_spans(own or [])
                     removed.append(sum(end - start for start, end in merged))
                     if merged:
-                        places = [m.span() for m in word.finditer(texts[row])]
-                        parts, last = [], 0
-                        for start, end in merged:
-                            parts.append(texts[row][last:places[start][0]])
-                            last = places[end - 1][1]
-                        texts[row] = "".join(parts) + texts[row][last:]
+                        texts[row] = without_spans(texts[row], merged, word)
                 columns = [pa.array(texts, pa.string()) if n == text else piece.column(n) for n in names]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "n_removed"])
 

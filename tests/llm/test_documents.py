@@ -44,6 +44,16 @@ def test_languages(spark, sf01, make_docs):
     assert (row["markup_language"], row["host"], row["suffix"], row["page_text"].split()) == ("fr", "a.example.fr", "fr", ["mot"])
 
 
+def test_what_is_learnt_reaches_spark_without_python_tasks(spark, make_docs, monkeypatch):
+    docs = make_docs(["some words of a text " * 9] * 3)
+
+    def refuse(*_):
+        raise AssertionError("rows were handed to Python tasks")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refuse)
+    assert [r["language"] for r in language_id.identify(docs, host="source").collect()] == ["en"] * 3
+
+
 def test_rare_languages_are_kept(spark):
     rng = random.Random(3)
     # Made-up words in three scripts.

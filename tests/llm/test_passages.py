@@ -135,3 +135,10 @@ def test_benchmark_passages(spark, make_docs, mixed_texts):
         assert {i for s in row["hit_spans"] for i in range(s["start"], s["end"])} == hit
     clean = decontaminate.remove_benchmark_passages(make_docs(["x K l y", "fine", None]), benchmark)
     assert [r["text"] for r in clean.orderBy("doc_id").collect()] == ["x  y", "fine", None]
+
+
+def test_a_task_cuts_benchmark_passages_with_one_python_worker(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, "k l")], "item_id long, text string")
+    clean = decontaminate.remove_benchmark_passages(make_docs(["k l", "a k l. b K-L c", ""], "hit_spans"), benchmark)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [(r["text"], r["hit_spans"]) for r in clean.orderBy("doc_id").collect()] == [("", 7), ("a . b  c", 7), ("", 7)]
